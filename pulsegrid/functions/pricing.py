@@ -25,6 +25,12 @@ def _dec(c: Column) -> Column:
     return c.cast("decimal(20,0)")
 
 
+def _per_million(amount: Column) -> Column:
+    """USD from token-price products: exact ``decimal(28,12)`` (no digit is lost,
+    since prices have 4 decimals)."""
+    return amount.cast("decimal(20,4)") / F.lit(PER_TOKENS).cast("decimal(7,0)")
+
+
 def _price(prefix: str, name: str) -> Column:
     """A price with an unknown model (null price) as 0."""
     return F.coalesce(F.col(prefix + name), F.lit(0).cast("decimal(10,4)"))
@@ -36,13 +42,13 @@ def input_cost_dec(prefix: str = "p_") -> Column:
     def price(name: str) -> Column:
         return _price(prefix, name)
 
-    return (
+    return _per_million(
         _dec(regular) * price("input")
         + _dec(tokens("cache_write_tokens")) * price("cache_write")
         + _dec(tokens("cache_read_tokens")) * price("cache_read")
-    ) / F.lit(PER_TOKENS)
+    )
 
 
 def output_cost_dec(prefix: str = "p_") -> Column:
     price = _price(prefix, "output")
-    return _dec(tokens("output_tokens")) * price / F.lit(PER_TOKENS)
+    return _per_million(_dec(tokens("output_tokens")) * price)

@@ -30,6 +30,8 @@ def reference_sql(name: str) -> str:
     if not ctes:
         return body
     prefix = ",\n".join(f"{c} AS (\n{_read(c)}\n)" for c in ctes)
+    if body[:4].upper() == "WITH":
+        return f"WITH {prefix},\n{body[4:].lstrip()}"
     return f"WITH {prefix}\n{body}"
 
 

@@ -113,7 +113,12 @@ def enrich(
     threshold: float = 2.0,
     block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
-    """The enriched table of a deduplicated ``(*keys, timestamp, store_count)``."""
+    """The enriched table of a deduplicated ``(*keys, timestamp, store_count)``.
+
+    ``obs`` is read by three branches (numbering, day counts, baseline);
+    pass a materialised input (see :func:`pulsegrid.session.materialize`)
+    when it is costly to compute.
+    """
     base = obs.select(*keys, "timestamp", "store_count")
     numbered = number_series(
         base, keys, day_columns=lambda w: {"_peak": F.max("store_count").over(w)}

@@ -49,12 +49,15 @@ def number_series(
 
     ``day_columns`` may add further window columns over the same
     ``(*keys, date)`` partition (for example the day's peak); they share the
-    numbering's shuffle and sort.
+    numbering's shuffle and sort.  The per-day counts are a partial
+    aggregate of the input (a small shuffle); pass a materialised input when
+    it is expensive to compute twice.
     """
     w_day = Window.partitionBy(*keys, "_day").orderBy(ts)
+    whole_day = w_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     x = obs.withColumn("_day", F.to_date(ts)).withColumn("_pos", F.row_number().over(w_day))
     if day_columns is not None:
-        x = x.withColumns(day_columns(w_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+        x = x.withColumns(day_columns(whole_day))
     offsets = day_counts(obs, keys, ts).select(*keys, "_day", "day_offset")
     return (
         x.join(offsets, [*keys, "_day"])

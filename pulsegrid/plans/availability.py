@@ -11,7 +11,7 @@ from pulsegrid.operators import series_reports as rep
 from pulsegrid.operators.dedupe import dedupe_readings
 from pulsegrid.operators.enrich import enrich
 from pulsegrid.plans.common import deduped, enriched
-from pulsegrid.session import table_dir, work_dir
+from pulsegrid.session import materialize, table_dir, work_dir
 from pulsegrid.sources import availability_table as store
 from pulsegrid.sources import exports as ex
 from pulsegrid.sources.tables import read_table
@@ -33,7 +33,7 @@ def build_availability_table(spark: SparkSession, root: str, out: str | None = N
     """Parse all exports, keep one cell per metric and timestamp, enrich and
     write the table (replacing an earlier one); returns the written table."""
     out = out or table_dir(spark, "availability_from_exports")
-    obs = export_observations(read_table(spark, root, "metric_exports"))
+    obs = materialize(export_observations(read_table(spark, root, "metric_exports")))
     store.write_parquet(enrich(obs), out)
     return store.read_parquet(spark, out)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pulsegrid.operators.dedupe import dedupe_readings, observations
 from pulsegrid.operators.enrich import enrich
 from pulsegrid.operators.sequence import DEFAULT_BLOCK_ROWS
+from pulsegrid.session import materialize
 from pulsegrid.sources.tables import read_table
 
 
@@ -15,11 +16,16 @@ def deduped(spark: SparkSession, root: str) -> DataFrame:
     return dedupe_readings(read_table(spark, root, "readings"))
 
 
-def observed(spark: SparkSession, root: str) -> DataFrame:
-    """``metric, timestamp, store_count`` after deduplication."""
-    return observations(read_table(spark, root, "readings"))
+def observed(spark: SparkSession, root: str, shared: bool = False) -> DataFrame:
+    """``metric, timestamp, store_count`` after deduplication.
+
+    ``shared=True`` materialises the result once in the shared checkpoint
+    folder, for plans that read it from several branches.
+    """
+    obs = observations(read_table(spark, root, "readings"))
+    return materialize(obs) if shared else obs
 
 
 def enriched(spark: SparkSession, root: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """The enriched availability table computed from the readings feed."""
-    return enrich(observed(spark, root), block_rows=block_rows)
+    return enrich(observed(spark, root, shared=True), block_rows=block_rows)

@@ -27,7 +27,7 @@ def duplicate_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def order_series(spark: SparkSession, root: str) -> DataFrame:
     """Dense time-order position per metric and the day offset behind it."""
-    return number_series(observed(spark, root).select("metric", "timestamp")).select(
+    return number_series(observed(spark, root, shared=True).select("metric", "timestamp")).select(
         "metric", "timestamp", "rn", "day_offset"
     )
 
@@ -41,14 +41,14 @@ def calendar_fields(spark: SparkSession, root: str) -> DataFrame:
 
 def pct_change_series(spark: SparkSession, root: str) -> DataFrame:
     """Percent change from the metric's previous reading."""
-    numbered = number_series(observed(spark, root))
+    numbered = number_series(observed(spark, root, shared=True))
     out = en.with_pct_and_rolling(numbered)
     return out.select("metric", "timestamp", "store_count", "pct_change")
 
 
 def rolling_mean_180(spark: SparkSession, root: str) -> DataFrame:
     """Centred 180-row rolling mean, half-even to an integer."""
-    numbered = number_series(observed(spark, root))
+    numbered = number_series(observed(spark, root, shared=True))
     return en.with_pct_and_rolling(numbered).select("metric", "timestamp", "rolling_avg_30m")
 
 
@@ -67,7 +67,7 @@ def hourly_baseline(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _scored(spark: SparkSession, root: str) -> DataFrame:
-    obs = observed(spark, root)
+    obs = observed(spark, root, shared=True)
     base = en.hourly_baseline(obs).select("metric", "hour", "mean_count", "std_count")
     return (
         obs.withColumn("hour", F.hour("timestamp").cast("int"))
@@ -90,7 +90,7 @@ def flag_anomalies(spark: SparkSession, root: str, threshold: float = 2.0) -> Da
 
 def weekday_hour_baseline(spark: SparkSession, root: str) -> DataFrame:
     """Baseline per metric, weekday and hour, with scores against it."""
-    obs = observed(spark, root).withColumns(
+    obs = observed(spark, root, shared=True).withColumns(
         {
             "day_num": F.weekday(F.to_date("timestamp")).cast("int"),
             "hour": F.hour("timestamp").cast("int"),
@@ -225,17 +225,17 @@ def rolling_mean_30m_range(spark: SparkSession, root: str) -> DataFrame:
 
 def metric_share_of_total(spark: SparkSession, root: str) -> DataFrame:
     """Each reading as a share of the latest total reading within a minute."""
-    return st.metric_share_of_total(observed(spark, root))
+    return st.metric_share_of_total(observed(spark, root, shared=True))
 
 
 def metric_correlation_with_total(spark: SparkSession, root: str) -> DataFrame:
     """Correlation of each metric with the total series."""
-    return st.metric_correlation_with_total(observed(spark, root))
+    return st.metric_correlation_with_total(observed(spark, root, shared=True))
 
 
 def store_count_deciles(spark: SparkSession, root: str) -> DataFrame:
     """Ten equal-count groups by store count per metric."""
-    return st.store_count_deciles(observed(spark, root))
+    return st.store_count_deciles(observed(spark, root, shared=True))
 
 
 def robust_hourly_baseline(spark: SparkSession, root: str) -> DataFrame:
@@ -255,12 +255,12 @@ def approx_coverage_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 def data_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Holes in each metric's sampling."""
-    return runs.data_gaps(observed(spark, root))
+    return runs.data_gaps(observed(spark, root, shared=True))
 
 
 def outage_episodes(spark: SparkSession, root: str) -> DataFrame:
     """Maximal runs of zero store count."""
-    return runs.outage_episodes(observed(spark, root))
+    return runs.outage_episodes(observed(spark, root, shared=True))
 
 
 def anomaly_episodes(spark: SparkSession, root: str) -> DataFrame:

@@ -51,3 +51,15 @@ def table_dir(spark: SparkSession, name: str) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """Fresh folder for one run of a job (stream sinks, checkpoints, staging)."""
     return f"{work_dir(spark)}/pulsegrid/runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and return it read back.
+
+    Used where several branches of one plan read the same expensive
+    intermediate (for example the deduplicated observations): they then
+    share one computation, and the lineage is cut so that a lost executor
+    does not trigger recomputation from the raw feed.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

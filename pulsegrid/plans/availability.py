@@ -117,6 +117,7 @@ def merge_readings_into_observations(spark: SparkSession, root: str, out: str |
     for day in days:
         batch = dedupe_readings(readings.where(utc_date(F.col("ingested_at")) == F.lit(day)))
         merge_min_by_key(spark, batch, out)
+    spark.catalog.refreshByPath(out)
     return spark.read.parquet(out).select(
         "metric", "timestamp", "store_count", "source_file", "position", "reading_id"
     )

@@ -151,3 +151,68 @@ def dashboard_load(spark: SparkSession, root: str) -> DataFrame:
         )
         out = rows if out is None else out.unionByName(rows)
     return out
+
+
+def refresh_availability_incremental(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Fold received export files into the enriched table one UTC day of
+    ``received_at`` at a time, oldest first.
+
+    State under ``state``: ``observations`` (first cell per metric and
+    timestamp), ``enriched`` (the table, bucketed by metric) and
+    ``processed`` (files folded in, by batch day).  A batch merges its new
+    files' cells, recomputes the enriched rows of the metrics it touched and
+    only then records its files, so a job stopped at any point and restarted
+    repeats at most the unfinished batch, with the same result.  A file seen
+    again with identical content is skipped.
+    """
+    from pulsegrid.operators.upsert import merge_min_by_key
+    from pulsegrid.streaming import keyed_table as kt
+
+    state = state or table_dir(spark, "availability_incremental")
+    obs_path, enr_path, log_path = f"{state}/observations", f"{state}/enriched", f"{state}/processed"
+    files = read_table(spark, root, "metric_exports").withColumn(
+        "content_sha256", F.sha2(F.col("content"), 256)
+    ).withColumn("batch_day", utc_date(F.col("received_at")))
+    days = [r[0] for r in files.select("batch_day").distinct().orderBy("batch_day").collect()]
+    done: set = set()
+    if kt.table_exists(spark, log_path) or _has_files(spark, log_path):
+        spark.catalog.refreshByPath(log_path)
+        done = {r[0] for r in spark.read.parquet(log_path).select("batch_day").distinct().collect()}
+    for day in days:
+        if day in done:
+            continue
+        todays = files.where(F.col("batch_day") == F.lit(day))
+        if done:
+            seen = spark.read.parquet(log_path).select("file_path", "content_sha256")
+            todays = todays.join(seen, ["file_path", "content_sha256"], "left_anti")
+        new_files = todays.dropDuplicates(["file_path", "content_sha256"])
+        cells = ex.dedupe_export_cells(ex.ingest_exports(new_files.select("file_path", "content")))
+        cells = materialize(cells)
+        merge_min_by_key(
+            spark, cells, obs_path, key=("metric", "timestamp"), order=("file_path", "position", "store_count")
+        )
+        touched = cells.select("metric").distinct()
+        spark.catalog.refreshByPath(obs_path)
+        obs = spark.read.parquet(obs_path).join(touched, "metric", "left_semi").select(
+            "metric", "timestamp", "store_count"
+        )
+        kt.upsert_replace(spark, enrich(materialize(obs)), enr_path, ("metric",), ("metric",))
+        (
+            new_files.select("file_path", "content_sha256", "batch_day")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_day")
+            .parquet(log_path)
+        )
+        done.add(day)
+    return kt.read_table(spark, enr_path).select(
+        "metric", "timestamp", "store_count", "date", "hour", "minute", "day_of_week", "day_num",
+        "pct_change", "rolling_avg_30m", "daily_pct", "z_score", "is_anomaly",
+    )
+
+
+def _has_files(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and any(st.getPath().getName().startswith("batch_day=") for st in fs.listStatus(hpath))

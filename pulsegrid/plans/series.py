@@ -197,10 +197,19 @@ def rank_days_per_minute(spark: SparkSession, root: str, days: str | None = None
     return rep.rank_days_per_minute(rep.daily_curves(enriched(spark, root), days))
 
 
-def day_overlay(spark: SparkSession, root: str, days: str) -> DataFrame:
-    """Daily-percent curves of the chosen days side by side, one row per minute."""
-    items = [d.strip() for d in days.split(",") if d.strip()]
-    return rep.day_overlay(rep.daily_curves(enriched(spark, root), days), rep.day_labels(items))
+def day_overlay(spark: SparkSession, root: str, days: str | None = None) -> DataFrame:
+    """Daily-percent curves of the chosen days side by side, one row per minute.
+
+    Without ``days`` every observed date becomes a column (the date list is
+    one row per day of history, collected to fix the pivot's columns).
+    """
+    e = enriched(spark, root)
+    if days is None or not days.strip():
+        items = [r[0].isoformat() for r in e.select("date").distinct().orderBy("date").collect()]
+    else:
+        items = [d.strip() for d in days.split(",") if d.strip()]
+    curves = rep.daily_curves(e, ",".join(items))
+    return rep.day_overlay(curves, rep.day_labels(items))
 
 
 def iqr_band(spark: SparkSession, root: str) -> DataFrame:

@@ -92,19 +92,38 @@ def with_pct_and_rolling(
     keys: tuple[str, ...] = ("metric",),
     block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
-    """Add ``pct_change`` and ``rolling_avg_30m`` to rows numbered by ``rn``."""
-
-    def cols(w):
-        return {
-            "pct_change": percent_change(
-                F.col("store_count"), F.lag("store_count", 1).over(w)
-            ),
-            "rolling_avg_30m": even(
-                F.avg("store_count").over(w.rowsBetween(-ROLLING_BEFORE, ROLLING_AFTER)), 0
-            ).cast("long"),
-        }
-
-    return blocked_row_window(numbered, keys, cols, ROLLING_BEFORE, ROLLING_AFTER, block_rows)
+    """Add ``pct_change`` and ``rolling_avg_30m`` to rows numbered by ``rn``.
+
+    The centred mean comes from running sums: the frame's sum is the running
+    sum ``ROLLING_AFTER`` rows ahead minus the one ``ROLLING_BEFORE + 1``
+    rows back (both exact integers), so each row costs two offset lookups
+    instead of a re-aggregation of its 180-row frame.
+    """
+
+    def cols(df, w):
+        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        x = df.withColumns(
+            {
+                "pct_change": percent_change(F.col("store_count"), F.lag("store_count", 1).over(w)),
+                "_run": F.sum("store_count").over(w.rowsBetween(Window.unboundedPreceding, 0)),
+                "_total": F.sum("store_count").over(whole),
+                "_first": F.min("rn").over(whole),
+                "_last": F.max("rn").over(whole),
+            }
+        )
+        ahead = F.coalesce(F.lead("_run", ROLLING_AFTER).over(w), F.col("_total"))
+        back = F.coalesce(F.lag("_run", ROLLING_BEFORE + 1).over(w), F.lit(0))
+        n = F.least(F.col("rn") + ROLLING_AFTER, F.col("_last")) - F.greatest(
+            F.col("rn") - ROLLING_BEFORE, F.col("_first")
+        ) + F.lit(1)
+        mean = (ahead - back).cast("double") / n
+        return x.withColumn("rolling_avg_30m", even(mean, 0).cast("long")).drop(
+            "_run", "_total", "_first", "_last"
+        )
+
+    return blocked_row_window(
+        numbered, keys, cols, ROLLING_BEFORE, ROLLING_AFTER, block_rows, staged=True
+    )
 
 
 def enrich(

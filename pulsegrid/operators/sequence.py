@@ -69,18 +69,21 @@ def number_series(
 def blocked_row_window(
     numbered: DataFrame,
     keys: tuple[str, ...],
-    columns: Callable[[WindowSpec], dict[str, Column]],
+    columns: Callable[[WindowSpec], dict[str, Column]] | Callable[[DataFrame, WindowSpec], DataFrame],
     before: int,
     after: int,
     block_rows: int = DEFAULT_BLOCK_ROWS,
     rn: str = "rn",
+    staged: bool = False,
 ) -> DataFrame:
     """Evaluate row-frame window columns reaching ``before`` rows back and
     ``after`` rows ahead, per key, ordered by ``rn``.
 
     ``columns(w)`` receives a window ordered by ``rn`` within one key and
     block and returns the new columns; frames must stay within
-    ``rowsBetween(-before, after)``.
+    ``rowsBetween(-before, after)``.  With ``staged=True``, ``columns(df,
+    w)`` instead adds its columns to the block rows itself (for columns
+    built on other window columns).
     """
     if block_rows <= before + after:
         raise ValueError("block_rows must exceed the frame width")
@@ -90,8 +93,5 @@ def blocked_row_window(
     hi = F.floor((p + F.lit(before)) / b).cast("long")
     copies = numbered.withColumn("_blk", F.explode(F.sequence(lo, hi)))
     w = Window.partitionBy(*keys, "_blk").orderBy(rn)
-    return (
-        copies.withColumns(columns(w))
-        .where(F.floor(p / b).cast("long") == F.col("_blk"))
-        .drop("_blk")
-    )
+    framed = columns(copies, w) if staged else copies.withColumns(columns(w))
+    return framed.where(F.floor(p / b).cast("long") == F.col("_blk")).drop("_blk")

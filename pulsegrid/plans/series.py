@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.operators import enrich as en
+from pulsegrid.operators import models
 from pulsegrid.operators import runs
 from pulsegrid.operators import series_reports as rep
 from pulsegrid.operators import series_stats as st
@@ -276,3 +277,18 @@ def anomaly_episodes(spark: SparkSession, root: str) -> DataFrame:
     """Flagged readings grouped into episodes."""
     return runs.anomaly_episodes(enriched(spark, root))
 
+
+
+def forecast_hour_of_week(spark: SparkSession, root: str, horizon_days: int = 7) -> DataFrame:
+    """Weekly-profile-plus-trend forecast for the next days at ten-minute steps."""
+    return models.forecast_hour_of_week(observed(spark, root, shared=True), horizon_days)
+
+
+def level_shift_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Segments of stable hourly level per metric."""
+    return models.level_shift_segments(observed(spark, root))
+
+
+def anomaly_model_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Per-metric fitted weekday-hour plus AR(1) model scores for every reading."""
+    return models.anomaly_model_scoring(observed(spark, root, shared=True))

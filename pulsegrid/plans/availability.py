@@ -11,7 +11,7 @@ from pulsegrid.operators import series_reports as rep
 from pulsegrid.operators.dedupe import dedupe_readings
 from pulsegrid.operators.enrich import enrich
 from pulsegrid.plans.common import deduped, enriched
-from pulsegrid.session import materialize, table_dir, work_dir
+from pulsegrid.session import materialize, run_dir, table_dir, work_dir
 from pulsegrid.sources import availability_table as store
 from pulsegrid.sources import exports as ex
 from pulsegrid.sources.tables import read_table
@@ -105,10 +105,14 @@ def late_readings_report(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_readings_into_observations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Upsert the readings feed one UTC arrival day at a time into an
-    observation table keyed by (metric, ts); returns the final table."""
+    observation table keyed by (metric, ts); returns the final table.
+
+    Pass the same ``out`` again to re-run or resume: merging a day twice
+    changes nothing.  Without ``out`` a fresh folder is used.
+    """
     from pulsegrid.operators.upsert import merge_min_by_key
 
-    out = out or table_dir(spark, "observations")
+    out = out or run_dir(spark, "observations")
     readings = read_table(spark, root, "readings").where(F.col("store_count").isNotNull())
     days = [
         r["d"]
@@ -163,12 +167,13 @@ def refresh_availability_incremental(spark: SparkSession, root: str, state: str
     files' cells, recomputes the enriched rows of the metrics it touched and
     only then records its files, so a job stopped at any point and restarted
     repeats at most the unfinished batch, with the same result.  A file seen
-    again with identical content is skipped.
+    again with identical content is skipped.  Pass the same ``state`` to
+    resume; without it a fresh folder is used.
     """
     from pulsegrid.operators.upsert import merge_min_by_key
     from pulsegrid.streaming import keyed_table as kt
 
-    state = state or table_dir(spark, "availability_incremental")
+    state = state or run_dir(spark, "availability_incremental")
     obs_path, enr_path, log_path = f"{state}/observations", f"{state}/enriched", f"{state}/processed"
     files = read_table(spark, root, "metric_exports").withColumn(
         "content_sha256", F.sha2(F.col("content"), 256)

@@ -77,3 +77,26 @@ def test_matches_brute_force(spark, folder):
     expect = brute_force(turns.toPandas())
     got = {r.conv_id: tuple(r)[1:] for r in screen_conversations(turns).select(*SCREEN_COLUMNS).collect()}
     assert got == expect
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_verdicts_by_day_match_brute_force(spark, folder):
+    from pulsegrid.plans.usage import guard_verdicts_by_day
+
+    root = os.path.join(data_dir(), folder)
+    turns = spark.read.parquet(f"{root}/chat_turns.parquet").toPandas().drop_duplicates()
+    verdicts = brute_force(turns)
+    turns["_text"] = turns["text"].fillna("")
+    last = turns.sort_values(["turn", "sent_at", "_text"]).groupby("conv_id").tail(1)
+    day = {int(r.conv_id): r.sent_at.tz_convert("UTC").date() if r.sent_at.tzinfo else r.sent_at.date()
+           for r in last.itertuples()}
+    counts = {}
+    for cid, v in verdicts.items():
+        counts[(day[cid], v[4])] = counts.get((day[cid], v[4]), 0) + 1
+    per_day = {}
+    for (d, _), n in counts.items():
+        per_day[d] = per_day.get(d, 0) + n
+    got = {(r.day, r.verdict): (r.conversations, r.share_pct) for r in guard_verdicts_by_day(spark, root).collect()}
+    assert set(got) == set(counts)
+    for k, n in counts.items():
+        assert got[k][0] == n and abs(got[k][1] - 100.0 * n / per_day[k[0]]) < 1e-9

@@ -180,7 +180,7 @@ def refresh_availability_incremental(spark: SparkSession, root: str, state: str
     ).withColumn("batch_day", utc_date(F.col("received_at")))
     days = [r[0] for r in files.select("batch_day").distinct().orderBy("batch_day").collect()]
     done: set = set()
-    if kt.table_exists(spark, log_path) or _has_files(spark, log_path):
+    if kt.table_exists(spark, log_path):
         spark.catalog.refreshByPath(log_path)
         done = {r[0] for r in spark.read.parquet(log_path).select("batch_day").distinct().collect()}
     for day in days:
@@ -201,7 +201,7 @@ def refresh_availability_incremental(spark: SparkSession, root: str, state: str
         obs = spark.read.parquet(obs_path).join(touched, "metric", "left_semi").select(
             "metric", "timestamp", "store_count"
         )
-        kt.upsert_replace(spark, enrich(materialize(obs)), enr_path, ("metric",), ("metric",))
+        kt.upsert_replace(spark, enrich(materialize(obs)), enr_path, ("metric",), kt.by_bucket(("metric",)))
         (
             new_files.select("file_path", "content_sha256", "batch_day")
             .write.mode("overwrite")
@@ -214,10 +214,3 @@ def refresh_availability_incremental(spark: SparkSession, root: str, state: str
         "metric", "timestamp", "store_count", "date", "hour", "minute", "day_of_week", "day_num",
         "pct_change", "rolling_avg_30m", "daily_pct", "z_score", "is_anomaly",
     )
-
-
-def _has_files(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and any(st.getPath().getName().startswith("batch_day=") for st in fs.listStatus(hpath))

@@ -46,7 +46,7 @@ def start_exports_ingest(
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        kt.upsert_replace(spark, batch, out, ("metric", "timestamp"), ("metric",))
+        kt.upsert_replace(spark, batch, out, ("metric", "timestamp"), kt.by_day_and_bucket("timestamp", ("metric",)))
 
     w = first.writeStream.outputMode("update").foreachBatch(kt.stable_batch(sink)).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")

@@ -1,20 +1,22 @@
 """Keyed Parquet tables updated by micro-batches.
 
-Rows are spread over ``pmod(xxhash64(bucket keys), buckets)`` partitions.
-A batch rewrites only the buckets it touches, with dynamic partition
-overwrite: the touched buckets' current rows minus the groups the batch
-replaces, plus the batch rows.  Replaying a batch writes the same rows
-again, which makes ``foreachBatch`` sinks exactly-once.
+A table is partitioned by columns computed from each row - typically the
+event date and ``pmod(xxhash64(metric), buckets)`` - so that a batch of
+recent arrivals touches a few small partitions.  A batch rewrites only the
+partitions it touches, with dynamic partition overwrite: their current rows
+minus the groups the batch replaces, plus the batch rows.  Replaying a batch
+writes the same rows again, which makes ``foreachBatch`` sinks exactly-once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.session import work_dir
 
 DEFAULT_BUCKETS = 32
+PART_PREFIX = "_p_"
 
 
 def stable_batch(sink):
@@ -29,25 +31,40 @@ def stable_batch(sink):
     return run
 
 
-def bucket_of(keys: tuple[str, ...], buckets: int = DEFAULT_BUCKETS):
+def bucket_of(keys: tuple[str, ...], buckets: int = DEFAULT_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether the table has any bucket folder (dynamic partition overwrite
-    writes no ``_SUCCESS`` marker at the table root)."""
+def by_bucket(keys: tuple[str, ...], buckets: int = DEFAULT_BUCKETS) -> dict[str, Column]:
+    """Partitioning by a hash bucket of ``keys`` only."""
+    return {PART_PREFIX + "bucket": bucket_of(keys, buckets)}
+
+
+def by_day_and_bucket(ts: str, keys: tuple[str, ...], buckets: int = DEFAULT_BUCKETS) -> dict[str, Column]:
+    """Partitioning by the date of ``ts`` and a hash bucket of ``keys``."""
+    return {PART_PREFIX + "date": F.to_date(F.col(ts)), PART_PREFIX + "bucket": bucket_of(keys, buckets)}
+
+
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the table has any partition folder (dynamic partition
+    overwrite writes no ``_SUCCESS`` marker at the table root)."""
+    hpath, fs = _fs(spark, path)
     if not fs.exists(hpath):
         return False
-    return any(st.getPath().getName().startswith("_bucket=") for st in fs.listStatus(hpath))
+    return any("=" in st.getPath().getName() for st in fs.listStatus(hpath))
 
 
-def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The table's rows without its partitioning columns."""
     spark.catalog.refreshByPath(path)
-    reader = spark.read if schema is None else spark.read.schema(schema + ", _bucket INT")
-    return reader.parquet(path).drop("_bucket")
+    df = spark.read.parquet(path)
+    return df.drop(*[c for c in df.columns if c.startswith(PART_PREFIX) or c == "_bucket"])
 
 
 def upsert_replace(
@@ -55,22 +72,23 @@ def upsert_replace(
     batch: DataFrame,
     path: str,
     replace_on: tuple[str, ...],
-    bucket_keys: tuple[str, ...],
-    buckets: int = DEFAULT_BUCKETS,
+    parts: dict[str, Column],
 ) -> None:
     """Replace, in the table at ``path``, every group of rows sharing
     ``replace_on`` values with the batch's rows for those values.
 
-    ``bucket_keys`` must be a subset of ``replace_on`` so that a group lives
-    in one bucket.
+    ``parts`` gives the partitioning columns as expressions of a row; they
+    must be functions of ``replace_on`` so that a group lives in one
+    partition.
     """
     work_dir(spark)
-    b = batch.withColumn("_bucket", bucket_of(bucket_keys, buckets))
+    names = list(parts)
+    b = batch.withColumns(parts)
     if table_exists(spark, path):
-        touched = b.select("_bucket").distinct()
+        touched = b.select(*names).distinct()
         # The table was rewritten by an earlier batch: drop any cached listing.
         spark.catalog.refreshByPath(path)
-        current = spark.read.parquet(path).join(F.broadcast(touched), "_bucket", "left_semi")
+        current = spark.read.parquet(path).join(F.broadcast(touched), names, "left_semi")
         kept = current.join(b.select(*replace_on).distinct(), list(replace_on), "left_anti")
         combined = kept.unionByName(b.select(*kept.columns))
     else:
@@ -79,6 +97,6 @@ def upsert_replace(
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_bucket")
+        .partitionBy(*names)
         .parquet(path)
     )

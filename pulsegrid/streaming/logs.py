@@ -64,7 +64,7 @@ def start_chat_screening(
             F.length("last.text").cast("int").alias("last_length"),
             verdict(F.col("last.text"), n).alias("verdict"),
         )
-        kt.upsert_replace(spark, verdicts, out, ("conv_id",), ("conv_id",))
+        kt.upsert_replace(spark, verdicts, out, ("conv_id",), kt.by_bucket(("conv_id",)))
 
     return _start(state, sink, checkpoint, available_now)
 
@@ -100,7 +100,7 @@ def start_usage_by_hour(
             (F.col("input_tokens") + F.col("output_tokens")).cast("long").alias("total_tokens"),
             F.col("_cost").cast("double").alias("total_cost"),
         )
-        kt.upsert_replace(spark, rows, out, ("model", "window_start"), ("model",))
+        kt.upsert_replace(spark, rows, out, ("model", "window_start"), kt.by_day_and_bucket("window_start", ("model",)))
 
     return _start(hourly, sink, checkpoint, available_now)
 
@@ -121,7 +121,7 @@ def start_request_status_by_hour(
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        kt.upsert_replace(spark, batch, out, ("window_start", "status"), ("status",))
+        kt.upsert_replace(spark, batch, out, ("window_start", "status"), kt.by_day_and_bucket("window_start", ("status",)))
 
     return _start(hourly, sink, checkpoint, available_now)
 

@@ -131,9 +131,13 @@ def enrich(
     keys: tuple[str, ...] = ("metric",),
     threshold: float = 2.0,
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    keep_rn: bool = False,
 ) -> DataFrame:
     """The enriched table of a deduplicated ``(*keys, timestamp, store_count)``.
 
+    ``keep_rn`` also returns ``rn``, each row's 1-based position in its
+    metric's series, for reports that sample by position.
+
     ``obs`` is read by three branches (numbering, day counts, baseline);
     pass a materialised input (see :func:`pulsegrid.session.materialize`)
     when it is costly to compute.
@@ -163,4 +167,5 @@ def enrich(
         daily_pct(F.col("store_count"), F.col("_peak")).alias("daily_pct"),
         "z_score",
         anomaly_flag(F.col("z_score"), threshold).alias("is_anomaly"),
+        *(["rn"] if keep_rn else []),
     )

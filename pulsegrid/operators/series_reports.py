@@ -49,11 +49,28 @@ def downsample_timeline(
     """Every ``step``-th row per metric after the time filter,
     ``step = max(1, resolution // 10)``; numbering follows the filter."""
     step = max(1, int(resolution) // 10)
-    kept = time_range(e, start, end).select(*TIMELINE_COLUMNS)
+    kept = time_range(e, start, end)
     if step == 1:
-        return kept
-    numbered = number_series(kept, (K,))
-    return numbered.where(F.col("rn") % F.lit(step) == 0).select(*TIMELINE_COLUMNS)
+        return kept.select(*TIMELINE_COLUMNS)
+    if "rn" not in e.columns:
+        numbered = number_series(kept.select(*TIMELINE_COLUMNS), (K,))
+        return numbered.where(F.col("rn") % F.lit(step) == 0).select(*TIMELINE_COLUMNS)
+    # Positions are already known: a time window is a contiguous run of each
+    # metric's series, so the position after filtering is the position
+    # minus the rows before the window's start.
+    lo = parse_bound(start)
+    if lo is None:
+        return kept.where(F.col("rn") % F.lit(step) == 0).select(*TIMELINE_COLUMNS)
+    earlier = (
+        e.where(F.col("timestamp") < ntz_literal(lo))
+        .groupBy(K)
+        .agg(F.count(F.lit(1)).alias("_skip"))
+    )
+    return (
+        kept.join(earlier, K, "left")
+        .where((F.col("rn") - F.coalesce(F.col("_skip"), F.lit(0))) % F.lit(step) == 0)
+        .select(*TIMELINE_COLUMNS)
+    )
 
 
 def _business_hours(hour_from: int, hour_to: int) -> Column:

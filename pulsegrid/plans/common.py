@@ -26,6 +26,9 @@ def observed(spark: SparkSession, root: str, shared: bool = False) -> DataFrame:
     return materialize(obs) if shared else obs
 
 
-def enriched(spark: SparkSession, root: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """The enriched availability table computed from the readings feed."""
-    return enrich(observed(spark, root, shared=True), block_rows=block_rows)
+def enriched(
+    spark: SparkSession, root: str, block_rows: int = DEFAULT_BLOCK_ROWS, keep_rn: bool = False
+) -> DataFrame:
+    """The enriched availability table computed from the readings feed
+    (``keep_rn`` adds each row's position in its metric's series)."""
+    return enrich(observed(spark, root, shared=True), block_rows=block_rows, keep_rn=keep_rn)

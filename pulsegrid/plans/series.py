@@ -120,7 +120,7 @@ def downsample_timeline(
     spark: SparkSession, root: str, start: str | None = None, end: str | None = None, resolution: int = 60
 ) -> DataFrame:
     """Every n-th row of each metric after the time filter."""
-    return rep.downsample_timeline(enriched(spark, root), start, end, resolution)
+    return rep.downsample_timeline(enriched(spark, root, keep_rn=True), start, end, resolution)
 
 
 def kpi_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -180,12 +180,12 @@ def anomaly_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def observed_days(spark: SparkSession, root: str) -> DataFrame:
     """Dates present in each metric's 120-second timeline."""
-    return rep.observed_days(enriched(spark, root))
+    return rep.observed_days(enriched(spark, root, keep_rn=True))
 
 
 def day_slice(spark: SparkSession, root: str, day: str = "all", resolution: int = 120) -> DataFrame:
     """Timeline points of one day, cut after downsampling."""
-    return rep.day_slice(enriched(spark, root), day, resolution)
+    return rep.day_slice(enriched(spark, root, keep_rn=True), day, resolution)
 
 
 def dense_heatmap(spark: SparkSession, root: str) -> DataFrame:

@@ -94,3 +94,14 @@ def test_time_range_date_only_end(e):
     assert rep.time_range(e, "", "2026-02-02").count() == 6
     assert rep.time_range(e, "2026-02-02", None).count() == 4
     assert rep.time_range(e, "2026-02-03", "2026-02-01").count() == 0
+
+
+def test_downsample_with_known_positions_matches_renumbering(spark):
+    from tests.fixtures import long_series
+
+    e_rn = enrich(long_series(spark, n=700), block_rows=200, keep_rn=True).cache()
+    e = e_rn.drop("rn")
+    for start, end, res in ((None, None, 120), ("2026-02-02 09:00:00", "2026-02-04", 60), ("2026-02-03", None, 30)):
+        a = sorted(tuple(r) for r in rep.downsample_timeline(e_rn, start, end, res).collect())
+        b = sorted(tuple(r) for r in rep.downsample_timeline(e, start, end, res).collect())
+        assert a == b and len(a) > 0

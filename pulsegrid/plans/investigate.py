@@ -35,12 +35,14 @@ def period_filter(spark: SparkSession, root: str, period: Period = Period()) ->
 def compare_periods(
     spark: SparkSession,
     root: str,
-    period_a: Period = Period(hour_start=18, hour_end=22),
-    period_b: Period = Period(day_of_week="Saturday", hour_start=18, hour_end=22),
+    period_a: Period = Period(),
+    period_b: Period = Period(),
     label_a: str = "Period A",
     label_b: str = "Period B",
 ) -> DataFrame:
-    """Side-by-side statistics of two periods per metric."""
+    """Side-by-side statistics of two periods per metric (empty periods,
+    the default, keep every row), e.g. ``Period(hour_start=18, hour_end=22)``
+    against ``Period(day_of_week="Saturday", hour_start=18, hour_end=22)``."""
     return inv.compare_periods(enriched(spark, root), period_a, period_b, label_a, label_b)
 
 

@@ -152,3 +152,32 @@ def test_approximate_queries_within_bounds(spark):
     ex = turns.groupby(day)["conv_id"].nunique()
     for row in usage.approx_active_conversations_by_day(spark, root).collect():
         assert abs(row.conversations - ex[row.day]) <= 0.05 * ex[row.day]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_exports_vs_readings_reconciliation(spark, folder):
+    root = os.path.join(data_dir(), folder)
+    files = spark.read.parquet(f"{root}/metric_exports.parquet").collect()
+    best = {}
+    for f in files:
+        for pos, metric, ts, v in py_cells(f.file_path, f.content)[4]:
+            if ts is None or v is None:
+                continue
+            k = (metric, ts)
+            cand = (f.file_path, pos, v)
+            if k not in best or cand < best[k]:
+                best[k] = cand
+    x = {k: c[2] for k, c in best.items()}
+    r = {(row.metric, row.timestamp): row.store_count for row in series.dedupe_timestamps(spark, root).collect()}
+    want = collections.defaultdict(lambda: [0, 0, 0, 0, 0])
+    for k in set(x) | set(r):
+        w = want[k[0]]
+        if k not in r:
+            w[0] += 1
+        elif k not in x:
+            w[1] += 1
+        else:
+            w[2] += 1
+            w[3 if x[k] == r[k] else 4] += 1
+    got = {row.metric: list(row)[1:] for row in availability.exports_vs_readings_reconciliation(spark, root).collect()}
+    assert got == dict(want)

@@ -28,8 +28,14 @@ DEFAULT_BLOCK_ROWS = 50_000
 
 
 def day_counts(obs: DataFrame, keys: tuple[str, ...], ts: str = "timestamp") -> DataFrame:
-    """``(*keys, _day, _n, day_offset)``: rows per day and rows on earlier days."""
-    by_day = obs.groupBy(*keys, F.to_date(ts).alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
+    """``(*keys, _day, _n, day_offset)``: rows per day and rows on earlier days.
+
+    Counting ``store_count`` (never null in a series) rather than rows keeps
+    this branch reading the same columns as the others, so Spark can reuse
+    one shuffle of the input for all of them.
+    """
+    counted = F.count("store_count") if "store_count" in obs.columns else F.count(F.lit(1))
+    by_day = obs.groupBy(*keys, F.to_date(ts).alias("_day")).agg(counted.alias("_n"))
     earlier = (
         Window.partitionBy(*keys)
         .orderBy("_day")

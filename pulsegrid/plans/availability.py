@@ -137,7 +137,7 @@ def dashboard_load(spark: SparkSession, root: str) -> DataFrame:
     payload`` with the panel's row as JSON.
     """
     work_dir(spark)
-    e = enriched(spark, root, keep_rn=True).checkpoint()
+    e = materialize(enriched(spark, root, keep_rn=True))
     panels = {
         "timeline": rep.downsample_timeline(e, resolution=120),
         "kpis": rep.kpi_summary(e),

@@ -54,12 +54,16 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` once to the shared checkpoint folder and return it read back.
+    """Write ``df`` once as a Parquet table in a fresh folder under the shared
+    checkpoint folder and return it read back.
 
     Used where several branches of one plan read the same expensive
     intermediate (for example the deduplicated observations): they then
-    share one computation, and the lineage is cut so that a lost executor
-    does not trigger recomputation from the raw feed.
+    share one computation, read it with the vectorized columnar reader, and
+    the lineage is cut so that a lost executor does not trigger
+    recomputation from the raw feed.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -132,17 +132,25 @@ def enrich(
     threshold: float = 2.0,
     block_rows: int = DEFAULT_BLOCK_ROWS,
     keep_rn: bool = False,
+    row_frames: bool = True,
 ) -> DataFrame:
     """The enriched table of a deduplicated ``(*keys, timestamp, store_count)``.
 
     ``keep_rn`` also returns ``rn``, each row's 1-based position in its
     metric's series, for reports that sample by position.
 
+    ``row_frames=False`` leaves out the two columns that depend on row
+    order (``pct_change`` and ``rolling_avg_30m``), for reports that do not
+    read them: day peaks and hour baselines are then two small aggregates
+    joined back, and the pass over the rows needs no shuffle or numbering.
+
     ``obs`` is read by three branches (numbering, day counts, baseline);
     pass a materialised input (see :func:`pulsegrid.session.materialize`)
     when it is costly to compute.
     """
     base = obs.select(*keys, "timestamp", "store_count")
+    if not row_frames:
+        return _enrich_without_row_frames(base, keys, threshold)
     numbered = number_series(
         base, keys, day_columns=lambda w: {"_peak": F.max("store_count").over(w)}
     )
@@ -169,3 +177,27 @@ def enrich(
         anomaly_flag(F.col("z_score"), threshold).alias("is_anomaly"),
         *(["rn"] if keep_rn else []),
     )
+
+
+def _enrich_without_row_frames(base: DataFrame, keys: tuple[str, ...], threshold: float) -> DataFrame:
+    peaks = base.groupBy(*keys, F.to_date("timestamp").alias("date")).agg(F.max("store_count").alias("_peak"))
+    baseline = hourly_baseline(base, keys).select(*keys, "hour", "mean_count", "std_count")
+    scored = (
+        base.withColumns(calendar_columns(F.col("timestamp")))
+        .join(peaks, [*keys, "date"])
+        .join(baseline, [*keys, "hour"])
+        .withColumn("z_score", z_score(F.col("store_count"), F.col("mean_count"), F.col("std_count")))
+    )
+    return scored.select(
+        *keys,
+        "timestamp",
+        "store_count",
+        "date",
+        "hour",
+        "minute",
+        "day_of_week",
+        "day_num",
+        daily_pct(F.col("store_count"), F.col("_peak")).alias("daily_pct"),
+        "z_score",
+        anomaly_flag(F.col("z_score"), threshold).alias("is_anomaly"),
+    )

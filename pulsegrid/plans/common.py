@@ -27,8 +27,16 @@ def observed(spark: SparkSession, root: str, shared: bool = False) -> DataFrame:
 
 
 def enriched(
-    spark: SparkSession, root: str, block_rows: int = DEFAULT_BLOCK_ROWS, keep_rn: bool = False
+    spark: SparkSession,
+    root: str,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+    keep_rn: bool = False,
+    row_frames: bool = True,
 ) -> DataFrame:
     """The enriched availability table computed from the readings feed
-    (``keep_rn`` adds each row's position in its metric's series)."""
-    return enrich(observed(spark, root, shared=True), block_rows=block_rows, keep_rn=keep_rn)
+    (``keep_rn`` adds each row's position in its metric's series;
+    ``row_frames=False`` omits the order-dependent columns, see
+    :func:`pulsegrid.operators.enrich.enrich`)."""
+    return enrich(
+        observed(spark, root, shared=True), block_rows=block_rows, keep_rn=keep_rn, row_frames=row_frames
+    )

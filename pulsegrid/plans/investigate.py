@@ -19,17 +19,17 @@ def anomaly_drilldown(
     spark: SparkSession, root: str, date: str | None = None, hour: int | None = None, k: int = 20
 ) -> DataFrame:
     """Most extreme flagged readings under optional day and hour filters."""
-    return inv.anomaly_drilldown(enriched(spark, root), date, hour, k)
+    return inv.anomaly_drilldown(enriched(spark, root, row_frames=False), date, hour, k)
 
 
 def anomaly_context(spark: SparkSession, root: str, date: str | None = None, hour: int | None = None) -> DataFrame:
     """All-row statistics under the drill-down filters."""
-    return inv.anomaly_context(enriched(spark, root), date, hour)
+    return inv.anomaly_context(enriched(spark, root, row_frames=False), date, hour)
 
 
 def period_filter(spark: SparkSession, root: str, period: Period = Period()) -> DataFrame:
     """Enriched rows inside a structured period."""
-    return inv.period_filter(enriched(spark, root), period)
+    return inv.period_filter(enriched(spark, root, row_frames=False), period)
 
 
 def compare_periods(
@@ -43,7 +43,7 @@ def compare_periods(
     """Side-by-side statistics of two periods per metric (empty periods,
     the default, keep every row), e.g. ``Period(hour_start=18, hour_end=22)``
     against ``Period(day_of_week="Saturday", hour_start=18, hour_end=22)``."""
-    return inv.compare_periods(enriched(spark, root), period_a, period_b, label_a, label_b)
+    return inv.compare_periods(enriched(spark, root, row_frames=False), period_a, period_b, label_a, label_b)
 
 
 def adhoc_select(spark: SparkSession, root: str, sql: str = DEFAULT_ADHOC_SQL, args: dict | None = None) -> DataFrame:

@@ -125,57 +125,57 @@ def downsample_timeline(
 
 def kpi_summary(spark: SparkSession, root: str) -> DataFrame:
     """Headline figures per metric with business-hours uptime."""
-    return rep.kpi_summary(enriched(spark, root))
+    return rep.kpi_summary(enriched(spark, root, row_frames=False))
 
 
 def uptime_pct(spark: SparkSession, root: str, hour_from: int = 8, hour_to: int = 22, floor: float = 50) -> DataFrame:
     """Share of business-hours readings above the daily-percent floor."""
-    return rep.uptime_pct(enriched(spark, root), hour_from, hour_to, floor)
+    return rep.uptime_pct(enriched(spark, root, row_frames=False), hour_from, hour_to, floor)
 
 
 def weekly_heatmap(spark: SparkSession, root: str) -> DataFrame:
     """Mean count and daily percent per weekday and hour."""
-    return rep.weekly_heatmap(enriched(spark, root))
+    return rep.weekly_heatmap(enriched(spark, root, row_frames=False))
 
 
 def daily_curves(spark: SparkSession, root: str, days: str | None = None) -> DataFrame:
     """Per-minute curves of the chosen days."""
-    return rep.daily_curves(enriched(spark, root), days)
+    return rep.daily_curves(enriched(spark, root, row_frames=False), days)
 
 
 def top_anomalies(spark: SparkSession, root: str, k: int = 500) -> DataFrame:
     """Most extreme flagged readings per metric."""
-    return rep.top_anomalies(enriched(spark, root), k)
+    return rep.top_anomalies(enriched(spark, root, row_frames=False), k)
 
 
 def anomaly_density_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Anomaly count, total and rate per hour."""
-    return rep.anomaly_density_by_hour(enriched(spark, root))
+    return rep.anomaly_density_by_hour(enriched(spark, root, row_frames=False))
 
 
 def hourly_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Mean, extremes, exact quartiles and deviation per hour."""
-    return rep.hourly_distribution(enriched(spark, root))
+    return rep.hourly_distribution(enriched(spark, root, row_frames=False))
 
 
 def daily_summary(spark: SparkSession, root: str) -> DataFrame:
     """One report line per metric and day."""
-    return rep.daily_summary(enriched(spark, root))
+    return rep.daily_summary(enriched(spark, root, row_frames=False))
 
 
 def daily_hourly_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Hour, day and metric levels of points, means, anomalies and peaks."""
-    return rep.daily_hourly_rollup(enriched(spark, root))
+    return rep.daily_hourly_rollup(enriched(spark, root, row_frames=False))
 
 
 def week_over_week(spark: SparkSession, root: str) -> DataFrame:
     """Hourly means against the same weekday and hour a week earlier."""
-    return rep.week_over_week(enriched(spark, root))
+    return rep.week_over_week(enriched(spark, root, row_frames=False))
 
 
 def anomaly_rate(spark: SparkSession, root: str) -> DataFrame:
     """Percent of each metric's readings flagged."""
-    return rep.anomaly_rate(rep.kpi_summary(enriched(spark, root)))
+    return rep.anomaly_rate(rep.kpi_summary(enriched(spark, root, row_frames=False)))
 
 
 def observed_days(spark: SparkSession, root: str) -> DataFrame:
@@ -190,12 +190,12 @@ def day_slice(spark: SparkSession, root: str, day: str = "all", resolution: int
 
 def dense_heatmap(spark: SparkSession, root: str) -> DataFrame:
     """Full weekday-by-hour grid per metric with colour intensity."""
-    return rep.dense_heatmap(rep.weekly_heatmap(enriched(spark, root)))
+    return rep.dense_heatmap(rep.weekly_heatmap(enriched(spark, root, row_frames=False)))
 
 
 def rank_days_per_minute(spark: SparkSession, root: str, days: str | None = None) -> DataFrame:
     """Chosen days ranked by daily percent at each minute of day."""
-    return rep.rank_days_per_minute(rep.daily_curves(enriched(spark, root), days))
+    return rep.rank_days_per_minute(rep.daily_curves(enriched(spark, root, row_frames=False), days))
 
 
 def day_overlay(spark: SparkSession, root: str, days: str | None = None) -> DataFrame:
@@ -204,7 +204,7 @@ def day_overlay(spark: SparkSession, root: str, days: str | None = None) -> Data
     Without ``days`` every observed date becomes a column (the date list is
     one row per day of history, collected to fix the pivot's columns).
     """
-    e = enriched(spark, root)
+    e = enriched(spark, root, row_frames=False)
     if days is None or not days.strip():
         items = [r[0].isoformat() for r in e.select("date").distinct().orderBy("date").collect()]
     else:
@@ -215,12 +215,12 @@ def day_overlay(spark: SparkSession, root: str, days: str | None = None) -> Data
 
 def iqr_band(spark: SparkSession, root: str) -> DataFrame:
     """Interquartile band per hour from the rounded quartiles."""
-    return rep.iqr_band(rep.hourly_distribution(enriched(spark, root)))
+    return rep.iqr_band(rep.hourly_distribution(enriched(spark, root, row_frames=False)))
 
 
 def anomaly_severity_bands(spark: SparkSession, root: str) -> DataFrame:
     """Hours graded into five bands against the metric's worst hour."""
-    return rep.anomaly_severity_bands(rep.anomaly_density_by_hour(enriched(spark, root)))
+    return rep.anomaly_severity_bands(rep.anomaly_density_by_hour(enriched(spark, root, row_frames=False)))
 
 
 def resample_by_interval(spark: SparkSession, root: str, interval: int = 60) -> DataFrame:
@@ -275,7 +275,7 @@ def outage_episodes(spark: SparkSession, root: str) -> DataFrame:
 
 def anomaly_episodes(spark: SparkSession, root: str) -> DataFrame:
     """Flagged readings grouped into episodes."""
-    return runs.anomaly_episodes(enriched(spark, root))
+    return runs.anomaly_episodes(enriched(spark, root, row_frames=False))
 
 
 

@@ -105,3 +105,13 @@ def test_downsample_with_known_positions_matches_renumbering(spark):
         a = sorted(tuple(r) for r in rep.downsample_timeline(e_rn, start, end, res).collect())
         b = sorted(tuple(r) for r in rep.downsample_timeline(e, start, end, res).collect())
         assert a == b and len(a) > 0
+
+
+def test_light_enrichment_equals_full_without_row_frames(spark):
+    from tests.fixtures import long_series
+
+    obs = long_series(spark, n=600)
+    full = enrich(obs, block_rows=200).drop("pct_change", "rolling_avg_30m")
+    light = enrich(obs, row_frames=False)
+    assert full.columns == light.columns
+    assert full.exceptAll(light).count() == 0 and light.exceptAll(full).count() == 0

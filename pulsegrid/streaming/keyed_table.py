@@ -88,6 +88,7 @@ def upsert_replace(
         touched = b.select(*names).distinct()
         # The table was rewritten by an earlier batch: drop any cached listing.
         spark.catalog.refreshByPath(path)
+        # ``touched`` lists partitions: at most (days x buckets) rows.
         current = spark.read.parquet(path).join(F.broadcast(touched), names, "left_semi")
         kept = current.join(b.select(*replace_on).distinct(), list(replace_on), "left_anti")
         combined = kept.unionByName(b.select(*kept.columns))

@@ -463,3 +463,35 @@ def anomaly_severity_bands(density: DataFrame) -> DataFrame:
         .withColumn("band", band.cast("int"))
         .select(K, "hour", "anomaly_count", "max_count", "ratio", "band")
     )
+
+
+def metric_freshness(obs: DataFrame) -> DataFrame:
+    """How current each metric's series is: its last reading and value, how
+    many seconds it trails the newest reading of any metric, and how many
+    readings it has in the hour up to its own last reading.  A metric that
+    trails far behind the others has stopped reporting."""
+    from pulsegrid.functions.calendar import wall_seconds
+
+    last = obs.groupBy(K).agg(
+        F.max("timestamp").alias("last_ts"),
+        F.max_by("store_count", "timestamp").alias("last_count"),
+    )
+    # The newest reading overall, as a scalar subquery (a global maximum
+    # over the per-metric table), so no join is needed to attach it.
+    newest = last.agg(F.max("last_ts")).scalar()
+    recent = (
+        obs.join(last.select(K, "last_ts"), K)
+        .where(F.col("timestamp") > F.col("last_ts") - F.expr("INTERVAL 1 HOUR"))
+        .groupBy(K)
+        .agg(F.count(F.lit(1)).alias("last_hour_readings"))
+    )
+    return (
+        last.join(recent, K)
+        .select(
+            K,
+            "last_ts",
+            "last_count",
+            (wall_seconds(newest) - wall_seconds(F.col("last_ts"))).alias("behind_s"),
+            "last_hour_readings",
+        )
+    )

@@ -292,3 +292,8 @@ def level_shift_segments(spark: SparkSession, root: str) -> DataFrame:
 def anomaly_model_scoring(spark: SparkSession, root: str) -> DataFrame:
     """Per-metric fitted weekday-hour plus AR(1) model scores for every reading."""
     return models.anomaly_model_scoring(observed(spark, root, shared=True))
+
+
+def metric_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Last reading per metric and how far it trails the newest one."""
+    return rep.metric_freshness(observed(spark, root, shared=True))

@@ -16,9 +16,9 @@ from pulsegrid.sources import availability_table as store
 from tests.conftest import data_dir
 from tests.fixtures import golden_series, long_series
 
-# Reports whose result is bounded before an unpartitioned window is applied
-# (a top-k over the whole table).
-BOUNDED_GLOBAL = {"expensive_traces_top"}
+# Reports with a single-partition step over bounded input: a window over a
+# global top-k, and a global maximum over a per-metric table.
+BOUNDED_GLOBAL = {"expensive_traces_top", "metric_freshness"}
 PANDAS_GROUPS = {"robust_hourly_baseline"}
 
 REPORTS = [
@@ -40,6 +40,7 @@ def test_plan_shape(spark, module, name):
     assert "BatchEvalPython" not in plan
     if name not in PANDAS_GROUPS:
         assert "ArrowEvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     if name not in BOUNDED_GLOBAL:
         assert "SinglePartition" not in plan, plan
 

@@ -297,3 +297,48 @@ def anomaly_model_scoring(spark: SparkSession, root: str) -> DataFrame:
 def metric_freshness(spark: SparkSession, root: str) -> DataFrame:
     """Last reading per metric and how far it trails the newest one."""
     return rep.metric_freshness(observed(spark, root, shared=True))
+
+
+def metric_health_daily(spark: SparkSession, root: str) -> DataFrame:
+    """One data-quality line per metric and day: readings kept, sampling
+    coverage of the day's 8,640 ten-second slots, zero and negative
+    readings, anomalies, timestamps whose duplicate readings disagree, and
+    readings delivered without a count.
+
+    Each figure is an aggregate to (metric, date) first; the small per-day
+    tables are then joined.
+    """
+    e = enriched(spark, root, row_frames=False)
+    kept = e.groupBy("metric", "date").agg(
+        F.count(F.lit(1)).alias("points"),
+        F.count(F.when(F.col("store_count") == 0, F.lit(1))).alias("zero_readings"),
+        F.count(F.when(F.col("store_count") < 0, F.lit(1))).alias("negative_readings"),
+        F.count(F.when(F.col("is_anomaly"), F.lit(1))).alias("anomalies"),
+    )
+    readings = read_table(spark, root, "readings")
+    nulls = (
+        readings.where(F.col("store_count").isNull())
+        .groupBy("metric", F.to_date("ts").alias("date"))
+        .agg(F.count(F.lit(1)).alias("null_readings"))
+    )
+    conflicts = (
+        _conflicts(readings)
+        .groupBy("metric", F.to_date("timestamp").alias("date"))
+        .agg(F.count(F.lit(1)).alias("conflicting_timestamps"))
+    )
+    zero = F.lit(0).cast("long")
+    return (
+        kept.join(conflicts, ["metric", "date"], "left")
+        .join(nulls, ["metric", "date"], "left")
+        .select(
+            "metric",
+            "date",
+            "points",
+            (F.col("points") / F.lit(8640.0) * F.lit(100.0)).alias("coverage_pct"),
+            "zero_readings",
+            "negative_readings",
+            "anomalies",
+            F.coalesce(F.col("conflicting_timestamps"), zero).alias("conflicting_timestamps"),
+            F.coalesce(F.col("null_readings"), zero).alias("null_readings"),
+        )
+    )

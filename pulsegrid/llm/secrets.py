@@ -1,0 +1,138 @@
+"""Find and redact secrets in texts.
+
+Format rules find assignments, access keys and long hex strings. Random
+strings without such a format are told from ordinary identifiers by two
+character Markov models: a run of 16 or more key characters is reported where
+the log-likelihood ratio of the models favours the random one.
+"""
+
+from __future__ import annotations
+
+import re
+from collections import Counter
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+ASSIGN = re.compile(r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", re.A)
+ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
+HEX = re.compile(r"[0-9a-f]{16,}")
+#: Whole runs of key characters; starts inside a run are ruled out at once.
+RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+#: Every assignment holds one of these once it is lower-cased.
+KEYS = ("passw", "secret", "token", "apikey", "api_key")
+KINDS = ("assign", "access", "hex", "random")
+ALPHABETS = (
+    "0123456789abcdef",
+    "0123456789abcdefghijklmnopqrstuvwxyz",
+    "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
+    "+/0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
+)
+SPANS = "array<struct<kind:string,start:int,end:int>>"
+
+
+def base_spans(text: str) -> list[tuple[str, int, int]]:
+    """Spans that the format rules find, by rule; those of one rule never overlap."""
+    low = text.lower()
+    found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[1]) >= 12] if any(k in low for k in KEYS) else []
+    if "AKIA" in text:
+        found += [("access", *m.span()) for m in ACCESS.finditer(text)]
+    return found
+
+
+def pair_counts(samples: list[str]) -> np.ndarray:
+    """128 x 128 counts of neighbouring characters; 0 starts and ends a string."""
+    codes = np.frombuffer(("\0" + "\0".join(samples) + "\0").encode("ascii", "replace"), np.uint8).astype(np.int64)
+    return np.bincount(codes[:-1] * 128 + codes[1:], minlength=128 * 128).reshape(128, 128)
+
+
+def random_samples(n: int = 2000, seed: int = 7) -> list[str]:
+    """Random strings of 16 to 64 characters over the usual key alphabets."""
+    rng = np.random.default_rng(seed)
+    return ["".join(rng.choice(list(a), rng.integers(16, 65))) for a in ALPHABETS for _ in range(n)]
+
+
+def likelihood_ratios(random: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
+    """Log-likelihood ratio of each character pair, from both classes' counts."""
+
+    def log_p(counts: np.ndarray) -> np.ndarray:
+        # A pair not seen falls back on how often its second character comes at all.
+        any_first = (counts.sum(0) + 0.5) / (counts.sum() + 64)
+        return np.log((counts + 8 * any_first) / (counts.sum(1, keepdims=True) + 8))
+
+    return log_p(random) - log_p(ordinary)
+
+
+def fit_ratios(docs: DataFrame, sample_docs: int = 5000) -> np.ndarray:
+    """Train both models on labelled strings.
+
+    Random strings are generated; ordinary ones are the words of 8 or more key
+    characters, outside any format rule's span, of the ``sample_docs``
+    documents whose hashed text comes first. Only counts reach the driver.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((128, 128), np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                plain = HEX.sub(" ", ACCESS.sub(" ", ASSIGN.sub(" ", text)))
+                total += pair_counts(re.findall(r"[A-Za-z0-9+/_=-]{8,}", plain))
+        yield pd.DataFrame({"counts": [total.ravel()]})
+
+    sample = docs.where("text is not null").select("text").orderBy(F.xxhash64("text")).limit(sample_docs)
+    ordinary = sum((np.array(r.counts) for r in sample.mapInPandas(count, "counts array<long>").collect()), np.zeros(128 * 128, np.int64))
+    return likelihood_ratios(pair_counts(random_samples()), ordinary.reshape(128, 128))
+
+
+def find_secrets(docs: DataFrame, ratios: np.ndarray, least: float = 10.0) -> DataFrame:
+    """``docs`` with ``secret_spans``: kind, start and end in code points, by start and then kind.
+
+    A run that no format rule touches is random if its log-likelihood ratio is
+    at least ``least``. Null and empty texts have no spans.
+    """
+    table = {chr(a) + chr(b): float(ratios[a, b]) for a in range(128) for b in range(128)}
+
+    def random_run(s: str) -> bool:
+        s = f"\0{s}\0"
+        return sum(map(table.__getitem__, map(str.__add__, s, s[1:]))) >= least
+
+    def spans(text: str | None) -> list[tuple[str, int, int]]:
+        if not text:
+            return []
+        found = base_spans(text)
+        for run in RUN.finditer(text):
+            a, b = run.span()
+            inside = [("hex", *m.span()) for m in HEX.finditer(text, a, b)]
+            if inside:
+                found += inside
+            elif random_run(run[0]) and not any(x < b and a < y for _, x, y in found):
+                found.append(("random", a, b))
+        return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
+
+    def scan(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in texts:
+            yield pd.Series([[{"kind": k, "start": a, "end": b} for k, a, b in spans(x)] for x in batch])
+
+    return docs.withColumn("secret_spans", F.pandas_udf(scan, SPANS, F.PandasUDFType.SCALAR_ITER)("text"))
+
+
+def span_list(spans: str) -> F.Column:
+    """``kind:start:end`` of each span, comma-joined."""
+    return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
+
+
+def redact_secrets(docs: DataFrame, ratios: np.ndarray, mark: str = "[secret]") -> DataFrame:
+    """``docs`` with ``mark`` in place of every secret; overlapping spans become one mark."""
+    found = find_secrets(docs, ratios)
+    pieces = F.expr(
+        """aggregate(secret_spans, named_struct('at', 0, 'out', ''), (a, s) -> if(s.start < a.at,
+            named_struct('at', greatest(a.at, s.end), 'out', a.out),
+            named_struct('at', s.end, 'out', concat(a.out, substring(text, a.at + 1, s.start - a.at), mark))),
+            a -> concat(a.out, substring(text, a.at + 1)))"""
+    )
+    text = F.when(F.size("secret_spans") > 0, pieces).otherwise(F.col("text"))
+    out = found.withColumn("mark", F.lit(mark)).withColumn("text", text)
+    return out.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)

@@ -7,20 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.llm import jaccard, mixing, quality, secrets, token_files, warc
+from pulsegrid.llm import jaccard, maxent, mixing, neighbours, quality, secret_scan, sentencepiece_scan, token_files, toxicity, warc
 from pulsegrid.session import run_dir
 from pulsegrid.sources.tables import read_table
 
 
-def secret_scan(spark: SparkSession, root: str) -> DataFrame:
+def found_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets of every document: counts by kind, a digest of the format rules' spans and all spans."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    found = secrets.find_secrets(docs, secrets.fit_ratios(docs))
-    counts = [F.expr(f"size(filter(secret_spans, s -> s.kind = '{k}'))").cast("long").alias(f"n_{k}") for k in secrets.KINDS]
+    found = secret_scan.find_secrets(docs, secret_scan.fit_ratios(docs))
+    counts = [F.expr(f"size(filter(secret_spans, s -> s.kind = '{k}'))").cast("long").alias(f"n_{k}") for k in secret_scan.KINDS]
     base = found.withColumn("base", F.expr("filter(secret_spans, s -> s.kind != 'random')"))
     return base.select(
-        "doc_id", *counts[:3], F.sha2(secrets.span_list("base"), 256).alias("base_sha256"),
-        secrets.span_list("secret_spans").alias("spans"), counts[3],
+        "doc_id", *counts[:3], F.sha2(secret_scan.span_list("base"), 256).alias("base_sha256"),
+        secret_scan.span_list("secret_spans").alias("spans"), counts[3],
     )
 
 
@@ -56,3 +56,35 @@ def token_index(spark: SparkSession, root: str) -> DataFrame:
 def linked_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents linked by the Jaccard similarity of their 4-word shingles."""
     return jaccard.linked_documents(read_table(spark, root, "documents"))
+
+
+def piece_encoding(spark: SparkSession, root: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to its text."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return sentencepiece_scan.encoded_and_checked(read_table(spark, root, "documents"), model)
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones that are not held out."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    weights = toxicity.fit_documents(docs, read_table(spark, root, "labels").where(~held_out))
+    scored = toxicity.score_documents(docs, weights)
+    return scored.select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.7).cast("int").alias("predicted"),
+    )
+
+
+def language_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Language-model scores of every document; a tenth of them, chosen by id, is held out of training."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
+    scored = maxent.score_documents(docs, docs.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth one."""
+    vectors = read_table(spark, root, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))

@@ -22,6 +22,7 @@ from pulsegrid.session import materialize
 
 ROUNDS = 24
 SLOTS_PER_ROW = 4096
+SLOTS_PER_TASK = 1 << 17
 
 
 def permuted(x: Column, n: Column, key: Column) -> Column:
@@ -88,9 +89,10 @@ def _slots(targets: DataFrame, block_words: int, shard_slots: int) -> DataFrame:
         .withColumn("all_slots", F.sum("slots").over(Window.partitionBy()))
         .where("slots > 0")
     )
-    # Two steps, so that the slots of one large source are made by many tasks.
+    # Two steps, so that the slots of one large source are made by many tasks. Their number is set because the rows before look few.
+    n_slots = counted.agg(F.sum("slots")).first()[0] or 0
     spread = counted.withColumn("from_slot", F.explode(F.sequence(F.lit(0), F.col("slots") - 1, F.lit(SLOTS_PER_ROW)))).repartition(
-        "source_no", "from_slot"
+        n_slots // SLOTS_PER_TASK + 1, "source_no", "from_slot"
     )
     each = spread.withColumn(
         "slot", F.explode(F.sequence(F.col("from_slot"), F.least(F.col("from_slot") + SLOTS_PER_ROW, F.col("slots")) - 1))
@@ -148,7 +150,7 @@ def mix(
     weights: tuple[int, ...] = (3, 1, 2),
     share: float = 1.5,
     max_passes: int = 2,
-    block_words: int = 64,
+    block_words: int = 128,
     shard_slots: int = 16384,
 ) -> DataFrame:
     """The mix: one row for each piece of a document and each time a slot takes it.
@@ -175,7 +177,7 @@ def mix(
     )
     slots = _slots(targets, block_words, shard_slots)
     taken = F.greatest(F.least(F.col("piece_to"), F.coalesce("words", F.lit(0))) - F.col("piece_from"), F.lit(0))
-    return pieces.join(slots, ["source_no", "block"], "left").select(
+    return pieces.join(slots.hint("merge"), ["source_no", "block"], "left").select(
         "row_id", "doc_id", "size", "source_size", "target", "shard", "shard_slot", "pass_no",
         (F.col("block") * b + F.col("piece_from") - F.col("starts")).alias("first_word"),
         F.coalesce(taken, F.lit(0)).alias("n_words"),

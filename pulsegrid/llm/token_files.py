@@ -13,7 +13,7 @@ import os
 import zlib
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,29 +32,46 @@ CACHED_WORDS = 400_000
 
 
 class WordEncoder:
-    """Encodes texts whose tokenizer drops white space, so that tokens never span words.
+    """Encodes texts whose tokenizer lower-cases and drops white space, so that tokens never span words.
 
-    Each distinct word goes through the tokenizer once while it stays cached.
+    Each distinct word goes through the tokenizer once while it stays cached;
+    words of the older half of the cache that are not met again are dropped.
     """
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, mark: str = "<|startoftext|>") -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.encode = Tokenizer.from_file(path).encode_batch_fast
+        self.tokenizer = Tokenizer.from_file(path)
+        self.mark, self.mark_id = mark, self.tokenizer.token_to_id(mark)
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
+
+    def _encode(self, words: list[bytes]) -> Iterator[bytes]:
+        """Ids of each word. They are encoded together, a special token between them."""
+        for i in range(0, len(words), 2000):
+            ids = self._ids(self.mark.join(w.decode("utf-8") for w in words[i : i + 2000]))
+            ends = np.flatnonzero(ids == self.mark_id)
+            data = ids.tobytes()
+            yield from (data[4 * a : 4 * b] for a, b in zip([0, *(ends + 1).tolist()], [*ends.tolist(), len(ids)]))
 
     def encode_texts(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian 32-bit ids of each text; none for a null text."""
-        split = [x.encode("utf-8").split() if x else [] for x in texts]
-        new = list({w for words in split for w in words} - self.known.keys())
+        # Special tokens in a text are matched before it is lower-cased.
+        split = [(x.encode("utf-8") if "<|" in x else x.encode("utf-8").lower()).split() if x else [] for x in texts]
+        new = {w for words in split for w in words}.difference(self.known)
         if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = list({w for words in split for w in words})
-        for i in range(0, len(new), 10_000):
-            some = new[i : i + 10_000]
-            found = self.encode([w.decode("utf-8") for w in some], add_special_tokens=False)
-            self.known.update((w, pa.array(e.ids, pa.int32()).buffers()[1].to_pybytes()[: 4 * len(e.ids)]) for w, e in zip(some, found))
+            self.known, self.older = {}, self.known
+            new = {w for words in split for w in words}
+        self.known.update((w, self.older[w]) for w in new if w in self.older)
+        new = list(new.difference(self.known))
+        odd = [w for w in new if b"<|" in w]
+        self.known.update((w, self._ids(w.decode("utf-8")).tobytes()) for w in odd)
+        plain = [w for w in new if b"<|" not in w]
+        self.known.update(zip(plain, self._encode(plain)))
         of = self.known.__getitem__
         return [b"".join(map(of, words)) for words in split]
 
@@ -67,7 +84,9 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     end = end_id.to_bytes(4, "little")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoders.setdefault(tokenizer, None) or _encoders.update({tokenizer: WordEncoder(tokenizer)}) or _encoders[tokenizer]
+        if tokenizer not in _encoders:
+            _encoders[tokenizer] = WordEncoder(tokenizer)
+        encoder = _encoders[tokenizer]
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
                 ids = [x + end for x in encoder.encode_texts(part.column(1).to_pylist())]

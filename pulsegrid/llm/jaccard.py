@@ -146,7 +146,8 @@ class _Subgroup:
             self.union, self.new = np.unique(np.concatenate([self.union, *self.new])), []
         if 100 * _common(s, self.union) < percent * len(s):
             return False
-        return any(100 * (c := _common(s, x)) >= percent * (len(s) + len(x) - c) for x in self.sets)
+        near = (x for x in self.sets if percent * max(len(s), len(x)) <= 100 * min(len(s), len(x)))
+        return any(100 * (c := _common(s, x)) >= percent * (len(s) + len(x) - c) for x in near)
 
 
 def merged_labels(labels: list[int], sets: list[np.ndarray], percent: int) -> dict[int, int]:

@@ -60,6 +60,8 @@ def likelihood_ratios(random: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
 
     def log_p(counts: np.ndarray) -> np.ndarray:
         # A pair not seen falls back on how often its second character comes at all.
+        # Pairs seen once teach nothing: a secret among the ordinary words would vouch for itself.
+        counts = np.maximum(counts - 1, 0)
         any_first = (counts.sum(0) + 0.5) / (counts.sum() + 64)
         return np.log((counts + 8 * any_first) / (counts.sum(1, keepdims=True) + 8))
 

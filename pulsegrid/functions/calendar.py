@@ -6,6 +6,8 @@ no time-zone conversion is ever applied when deriving dates or hours.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import datetime as _dt
 import re
 
@@ -87,6 +89,12 @@ def utc_instant_of_wall_clock(ts: Column) -> Column:
     return F.timestamp_seconds(wall_seconds(ts) + F.lit(WALL_CLOCK_UTC_OFFSET_HOURS * 3600))
 
 
+def on_utc_date(instant: Column, day: dt.date) -> Column:
+    """Whether an instant falls on ``day`` in UTC, as a range that a scan can use to skip data."""
+    start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+    return (instant >= F.lit(start)) & (instant < F.lit(start + dt.timedelta(days=1)))
+
+
 def utc_date(instant: Column) -> Column:
     """Calendar date of a ``TIMESTAMP`` instant in UTC, whatever the session zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / F.lit(86400)).cast("int"))

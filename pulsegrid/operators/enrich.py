@@ -18,7 +18,7 @@ measured size is small and falls back to a shuffle join otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.calendar import calendar_columns
@@ -54,6 +54,12 @@ def with_calendar(obs: DataFrame, ts: str = "timestamp") -> DataFrame:
     return obs.withColumns(calendar_columns(F.col(ts)))
 
 
+def deviation(column: str) -> Column:
+    """Sample standard deviation; exactly 0 for equal values, which merged partial sums can miss by a rounding error."""
+    equal = (F.count(column) > 1) & (F.min(column) == F.max(column))
+    return F.when(equal, F.lit(0.0)).otherwise(F.stddev_samp(column))
+
+
 def hourly_baseline(obs: DataFrame, keys: tuple[str, ...] = ("metric",)) -> DataFrame:
     """``(*keys, hour, n_rows, mean_count, std_count)`` over all history."""
     return (
@@ -61,7 +67,7 @@ def hourly_baseline(obs: DataFrame, keys: tuple[str, ...] = ("metric",)) -> Data
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.avg("store_count").alias("mean_count"),
-            F.stddev_samp("store_count").alias("std_count"),
+            deviation("store_count").alias("std_count"),
         )
     )
 

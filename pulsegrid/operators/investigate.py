@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from pulsegrid.functions.aggregates import count_where, mean_pct_1dp
 from pulsegrid.functions.numeric import away
@@ -109,9 +110,13 @@ def adhoc_select(
     """Run a trusted caller's SELECT over the table registered as ``view``.
 
     Returns the first ``cap`` rows of the result with ``row_count``, the
-    size of the full result, counted on the cluster.
+    size of the full result, counted on the cluster.  An empty result gives
+    one row of nulls with ``row_count`` 0.
     """
     e.createOrReplaceTempView(view)
     result = spark.sql(sql, args=args) if args else spark.sql(sql)
     total = result.count()
+    if not total:
+        schema = StructType([StructField(f.name, f.dataType) for f in result.schema] + [StructField("row_count", LongType())])
+        return spark.createDataFrame([(*(None for _ in result.columns), 0)], schema)
     return result.limit(cap).withColumn("row_count", F.lit(total).cast("long"))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.calendar import utc_date, wall_seconds
+from pulsegrid.functions.calendar import on_utc_date, utc_date, wall_seconds
 from pulsegrid.operators import series_reports as rep
 from pulsegrid.operators.dedupe import dedupe_readings
 from pulsegrid.operators.enrich import enrich
@@ -119,7 +119,7 @@ def merge_readings_into_observations(spark: SparkSession, root: str, out: str |
         for r in readings.select(utc_date(F.col("ingested_at")).alias("d")).distinct().orderBy("d").collect()
     ]
     for day in days:
-        batch = dedupe_readings(readings.where(utc_date(F.col("ingested_at")) == F.lit(day)))
+        batch = dedupe_readings(readings.where(on_utc_date(F.col("ingested_at"), day)))
         merge_min_by_key(spark, batch, out)
     spark.catalog.refreshByPath(out)
     return spark.read.parquet(out).select(
@@ -167,7 +167,8 @@ def refresh_availability_incremental(spark: SparkSession, root: str, state: str
     files' cells, recomputes the enriched rows of the metrics it touched and
     only then records its files, so a job stopped at any point and restarted
     repeats at most the unfinished batch, with the same result.  A file seen
-    again with identical content is skipped.  Pass the same ``state`` to
+    again with identical content is skipped; one that arrives late on a day
+    already worked on is folded in by the next run.  Pass the same ``state`` to
     resume; without it a fresh folder is used.
     """
     from pulsegrid.operators.upsert import merge_min_by_key
@@ -178,16 +179,16 @@ def refresh_availability_incremental(spark: SparkSession, root: str, state: str
     files = read_table(spark, root, "metric_exports").withColumn(
         "content_sha256", F.sha2(F.col("content"), 256)
     ).withColumn("batch_day", utc_date(F.col("received_at")))
-    days = [r[0] for r in files.select("batch_day").distinct().orderBy("batch_day").collect()]
-    done: set = set()
     if kt.table_exists(spark, log_path):
         spark.catalog.refreshByPath(log_path)
-        done = {r[0] for r in spark.read.parquet(log_path).select("batch_day").distinct().collect()}
+        pending = files.join(spark.read.parquet(log_path).select("file_path", "content_sha256"), ["file_path", "content_sha256"], "left_anti")
+    else:
+        pending = files
+    days = [r[0] for r in pending.select("batch_day").distinct().orderBy("batch_day").collect()]
     for day in days:
-        if day in done:
-            continue
-        todays = files.where(F.col("batch_day") == F.lit(day))
-        if done:
+        todays = files.where(on_utc_date(F.col("received_at"), day))
+        if kt.table_exists(spark, log_path):
+            spark.catalog.refreshByPath(log_path)
             seen = spark.read.parquet(log_path).select("file_path", "content_sha256")
             todays = todays.join(seen, ["file_path", "content_sha256"], "left_anti")
         new_files = todays.dropDuplicates(["file_path", "content_sha256"])
@@ -204,12 +205,10 @@ def refresh_availability_incremental(spark: SparkSession, root: str, state: str
         kt.upsert_replace(spark, enrich(materialize(obs)), enr_path, ("metric",), kt.by_bucket(("metric",)))
         (
             new_files.select("file_path", "content_sha256", "batch_day")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .write.mode("append")
             .partitionBy("batch_day")
             .parquet(log_path)
         )
-        done.add(day)
     return kt.read_table(spark, enr_path).select(
         "metric", "timestamp", "store_count", "date", "hour", "minute", "day_of_week", "day_num",
         "pct_change", "rolling_avg_30m", "daily_pct", "z_score", "is_anomaly",

@@ -98,7 +98,7 @@ def weekday_hour_baseline(spark: SparkSession, root: str) -> DataFrame:
         }
     )
     base = obs.groupBy("metric", "day_num", "hour").agg(
-        F.avg("store_count").alias("mean_count"), F.stddev_samp("store_count").alias("std_count")
+        F.avg("store_count").alias("mean_count"), en.deviation("store_count").alias("std_count")
     )
     z = en.z_score(F.col("store_count"), F.col("mean_count"), F.col("std_count"))
     return (
@@ -303,7 +303,8 @@ def metric_health_daily(spark: SparkSession, root: str) -> DataFrame:
     """One data-quality line per metric and day: readings kept, sampling
     coverage of the day's 8,640 ten-second slots, zero and negative
     readings, anomalies, timestamps whose duplicate readings disagree, and
-    readings delivered without a count.
+    readings delivered without a count.  A day with nothing but such
+    readings is listed with 0 points.
 
     Each figure is an aggregate to (metric, date) first; the small per-day
     tables are then joined.
@@ -329,15 +330,13 @@ def metric_health_daily(spark: SparkSession, root: str) -> DataFrame:
     zero = F.lit(0).cast("long")
     return (
         kept.join(conflicts, ["metric", "date"], "left")
-        .join(nulls, ["metric", "date"], "left")
+        .join(nulls, ["metric", "date"], "full")
         .select(
             "metric",
             "date",
-            "points",
-            (F.col("points") / F.lit(8640.0) * F.lit(100.0)).alias("coverage_pct"),
-            "zero_readings",
-            "negative_readings",
-            "anomalies",
+            F.coalesce("points", zero).alias("points"),
+            (F.coalesce("points", zero) / F.lit(8640.0) * F.lit(100.0)).alias("coverage_pct"),
+            *(F.coalesce(c, zero).alias(c) for c in ("zero_readings", "negative_readings", "anomalies")),
             F.coalesce(F.col("conflicting_timestamps"), zero).alias("conflicting_timestamps"),
             F.coalesce(F.col("null_readings"), zero).alias("null_readings"),
         )

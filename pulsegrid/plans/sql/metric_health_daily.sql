@@ -9,6 +9,7 @@ c AS (
           GROUP BY metric, ts HAVING count(DISTINCT store_count) >= 2)
     GROUP BY ALL),
 z AS (SELECT metric, CAST(ts AS DATE) AS date, count(*) AS n FROM readings WHERE store_count IS NULL GROUP BY ALL)
-SELECT k.metric, k.date, k.points, k.points / 8640.0 * 100.0 AS coverage_pct, k.zero_readings,
-       k.negative_readings, k.anomalies, coalesce(c.n, 0) AS conflicting_timestamps, coalesce(z.n, 0) AS null_readings
-FROM k LEFT JOIN c USING (metric, date) LEFT JOIN z USING (metric, date)
+SELECT metric, date, coalesce(k.points, 0) AS points, coalesce(k.points, 0) / 8640.0 * 100.0 AS coverage_pct,
+       coalesce(k.zero_readings, 0) AS zero_readings, coalesce(k.negative_readings, 0) AS negative_readings,
+       coalesce(k.anomalies, 0) AS anomalies, coalesce(c.n, 0) AS conflicting_timestamps, coalesce(z.n, 0) AS null_readings
+FROM k LEFT JOIN c USING (metric, date) FULL JOIN z USING (metric, date)

@@ -61,9 +61,12 @@ def materialize(df):
     intermediate (for example the deduplicated observations): they then
     share one computation, read it with the vectorized columnar reader, and
     the lineage is cut so that a lost executor does not trigger
-    recomputation from the raw feed.
+    recomputation from the raw feed.  The folder goes when the application
+    ends.
     """
     spark = df.sparkSession
     path = run_dir(spark, "stage")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     df.write.parquet(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)

@@ -50,3 +50,41 @@ def test_incremental_equals_rebuild_and_resumes(spark):
     assert again.exceptAll(full).count() == 0
     won = first.where((F.col("metric") == "a") & (F.col("timestamp") == d(2026, 2, 2, 8, 5))).collect()[0]
     assert won.store_count == 900
+
+
+def test_file_received_later_on_a_recorded_day_is_folded_in(spark):
+    d = dt.datetime
+    rows = [("f/a-1.csv", _export("a", d(2026, 2, 2, 8), [1, 2, 3]), d(2026, 2, 2, 14))]
+    root, state = _write_root(spark, rows), tempfile.mkdtemp(prefix="state-")
+    assert availability.refresh_availability_incremental(spark, root, state).count() == 3
+    rows.append(("f/a-2.csv", _export("a", d(2026, 2, 2, 9), [4, 5, 6, 7]), d(2026, 2, 2, 18)))
+    root = _write_root(spark, rows)
+    full = enrich(dedupe_export_cells(ingest_exports(spark.read.parquet(f"{root}/metric_exports.parquet"))))
+    for _ in range(2):
+        table = availability.refresh_availability_incremental(spark, root, state)
+        assert table.count() == 7 and table.exceptAll(full).count() == 0
+
+
+def test_equal_readings_have_no_score_however_they_are_spread(spark):
+    rows = [("m", dt.datetime(2026, 2, 2, 8) + dt.timedelta(seconds=10 * i), 17) for i in range(196)]
+    obs = spark.createDataFrame(rows, "metric STRING, timestamp TIMESTAMP_NTZ, store_count BIGINT").repartition(4)
+    assert enrich(obs).where("z_score is not null or is_anomaly").count() == 0
+
+
+def test_storage_keeps_metric_names(spark):
+    from pulsegrid.sources import availability_table as store
+
+    rows = [(m, dt.datetime(2026, 2, 2, 8, 0, s), s) for m in ("", " padded ", "m") for s in (0, 10)]
+    e = enrich(spark.createDataFrame(rows, "metric STRING, timestamp TIMESTAMP_NTZ, store_count BIGINT"))
+    folder = tempfile.mkdtemp(prefix="store-")
+    store.write_csv(e, f"{folder}/csv")
+    store.write_parquet(e, f"{folder}/parquet")
+    for back in (store.load_csv(spark, f"{folder}/csv", view=None), store.read_parquet(spark, f"{folder}/parquet")):
+        assert back.exceptAll(e).count() == 0 and back.count() == 6
+
+
+def test_adhoc_select_reports_an_empty_result(spark):
+    from pulsegrid.operators.investigate import adhoc_select
+
+    got = adhoc_select(spark, spark.range(3), "SELECT id FROM availability WHERE id > 5").collect()
+    assert [(r.id, r.row_count) for r in got] == [(None, 0)]

@@ -1,10 +1,10 @@
-"""Exact Jaccard self-join of documents on word shingles, returned as groups of linked documents.
+"""Jaccard self-join of documents on word shingles, returned as groups of linked documents.
 
 1. Equal shingle sets collapse to one representative.
-2. Similar documents fall into candidate groups. A set is cut into parts by
-   hash; two sets that are alike enough differ in fewer parts than there are,
-   so they share a whole part. Documents that share one are in one candidate
-   group, and every link lies inside a group.
+2. Similar documents fall into candidate groups: those that agree on a whole
+   band of MinHash values. There are so many bands that two linked documents
+   agree on none with a probability below ``MISSED``; documents that only share
+   a passage rarely agree on one.
 3. Within a group, linked documents form subgroups, each with the union of its
    members' shingles. A document's overlap with the union bounds its
    similarity to every member; only subgroups that could qualify are opened
@@ -17,7 +17,9 @@ block with block.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import cache
 from itertools import groupby
 
 import numpy as np
@@ -32,6 +34,9 @@ from pulsegrid.llm.text import lower_words
 from pulsegrid.session import materialize
 
 BLOCK = 1000
+#: MinHash values in a band, and the most that a link's chance to be missed may be.
+BAND = 7
+MISSED = 1e-7
 CACHED_WORDS = 500_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -71,33 +76,27 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
     return np.unique(out)
 
 
-def most_differences(size: int, percent: int) -> int:
-    """Elements that two linked sets of up to ``size`` elements can differ in."""
-    return (100 - percent) * 2 * size // (100 + percent)
+@cache
+def _permutations(percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Constants of the hash functions whose minima make up the bands for a similarity of ``percent``."""
+    bands = math.ceil(math.log(MISSED) / math.log(1 - (percent / 100) ** BAND)) if percent < 100 else 1
+    drawn = np.random.default_rng(1).integers(0, 1 << 32, (2, bands * BAND), np.uint64).astype(np.uint32)
+    return drawn[0], drawn[1] | np.uint32(1)
 
 
-def part_signatures(s: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the parts of a set; linked sets that differ have one in common.
-
-    Sizes fall into classes that grow by half. A set is cut for its own class
-    and for the next one if a set of that size could be linked with it. Empty
-    parts count only where a set has so few others that all of them could
-    differ from a linked set's.
-    """
-    out, low, high = [], 1, 6
-    while low * percent <= 100 * len(s):
-        if len(s) <= high and (d := most_differences(high, percent)):
-            parts = d + d // 10 + 3
-            part = (s >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
-            first = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
-            sums = np.add.reduceat(_mixed(s), first)
-            which = part[first]
-            if len(which) <= d:
-                empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), which)
-                which, sums = np.r_[which, empty], np.r_[sums, np.zeros(len(empty), np.uint64)]
-            out.append(_mixed(sums + _mixed(which * _MIX + np.uint64(high))))
-        low, high = high + 1, high + high // 2
-    return np.concatenate(out).view(np.int64) if out else np.empty(0, np.int64)
+def band_signatures(s: np.ndarray, percent: int) -> np.ndarray:
+    """One hash for each band of the set's MinHash values; none for an empty set."""
+    if not len(s):
+        return np.empty(0, np.int64)
+    flips, factors = _permutations(percent)
+    x, least = (s >> np.uint64(32)).astype(np.uint32)[:, None], np.full(len(flips), 0xFFFFFFFF, np.uint32)
+    for i in range(0, len(x), 128):
+        least = np.minimum(least, ((x[i : i + 128] ^ flips) * factors).min(axis=0))
+    bands = least.astype(np.uint64).reshape(-1, BAND)
+    out = np.arange(len(bands), dtype=np.uint64)
+    for i in range(BAND):
+        out = _mixed(out * _MIX + bands[:, i])
+    return out.view(np.int64)
 
 
 def shingled(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -107,7 +106,7 @@ def shingled(docs: DataFrame, width: int, percent: int) -> DataFrame:
         for batch in batches:
             for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
                 sets = [shingle_set(x, width) for x in part.column(1).to_pylist()]
-                found = [part_signatures(s, percent) for s in sets]
+                found = [band_signatures(s, percent) for s in sets]
                 ends = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
                 columns = [
                     part.column(0),
@@ -217,12 +216,10 @@ def linked_documents(docs: DataFrame, width: int = 4, percent: int = 85) -> Data
     rows = materialize(shingled(docs, width, percent))
     alike = materialize(rows.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id")))
     firsts = rows.join(alike.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    shared = Window.partitionBy("signature")
-    candidates = (
-        firsts.select("doc_id", F.explode("signatures").alias("signature"))
-        .select(F.col("doc_id").alias("a"), F.min("doc_id").over(shared).alias("b"))
-        .where("a != b")
-    )
+    signed = firsts.select(F.col("doc_id").alias("a"), F.explode("signatures").alias("signature"))
+    # Minima are aggregated before they are joined back, so a signature of very many documents is no hot group.
+    shared = signed.groupBy("signature").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b < last")
+    candidates = signed.join(shared, "signature").where("a != b").select("a", "b")
     members = materialize(_candidate_sets(docs, connected_components(candidates), width))
     pairs = materialize(_verified(members, percent, "component", "block"))
     divided = members.where("blocks > 1")

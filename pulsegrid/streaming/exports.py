@@ -1,19 +1,19 @@
 """Continuous ingestion of raw export files.
 
 Export rows (``file_path, content, received_at``) land as Parquet files; each
-micro-batch parses its files exactly as the batch ingestion does and the
-stateful aggregation keeps, per (metric, timestamp), the cell with the
-lowest file path, then position, then value - whenever it arrived.  Updated
-keys are upserted into a keyed observation table.
+micro-batch parses its files exactly as the batch ingestion does and merges
+their cells into a keyed observation table, which keeps, per (metric,
+timestamp), the cell with the lowest file path, then position, then value -
+whenever it arrived.  The stream itself keeps no state.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulsegrid.sources.exports import ingest_exports
+from pulsegrid.operators.upsert import merge_min_by_key
+from pulsegrid.sources.exports import dedupe_export_cells, ingest_exports
 from pulsegrid.streaming import keyed_table as kt
 
 EXPORTS_DDL = "file_path STRING, content STRING, received_at TIMESTAMP"
@@ -32,23 +32,11 @@ def start_exports_ingest(
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing)
     )
-    cells = ingest_exports(src)
-    first = (
-        cells.groupBy("metric", "timestamp")
-        .agg(F.min(F.struct("file_path", "position", "store_count")).alias("k"))
-        .select(
-            "metric",
-            "timestamp",
-            F.col("k.store_count").alias("store_count"),
-            F.col("k.file_path").alias("file_path"),
-            F.col("k.position").alias("position"),
-        )
-    )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        kt.upsert_replace(spark, batch, out, ("metric", "timestamp"), kt.by_day_and_bucket("timestamp", ("metric",)))
+        merge_min_by_key(spark, dedupe_export_cells(batch), out, order=("file_path", "position", "store_count"))
 
-    w = first.writeStream.outputMode("update").foreachBatch(kt.stable_batch(sink)).option("checkpointLocation", checkpoint)
+    w = ingest_exports(src).writeStream.outputMode("update").foreachBatch(kt.stable_batch(sink)).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
 

@@ -22,11 +22,13 @@ PART_PREFIX = "_p_"
 def stable_batch(sink):
     """Wrap a ``foreachBatch`` function so that it sees its micro-batch
     materialised once (in the shared checkpoint folder): the batch is used
-    several times, and a stateful micro-batch must not be recomputed."""
+    several times. Empty micro-batches are skipped."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         work_dir(batch.sparkSession)
-        sink(batch.checkpoint(eager=True), batch_id)
+        batch = batch.checkpoint(eager=True)
+        if not batch.isEmpty():
+            sink(batch, batch_id)
 
     return run
 
@@ -67,6 +69,41 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.startswith(PART_PREFIX) or c == "_bucket"])
 
 
+def stored_near(spark: SparkSession, path: str, touched: DataFrame) -> DataFrame:
+    """Rows of the table at ``path`` in the partitions that ``touched`` lists,
+    one column for each partitioning column.
+
+    The first and last value of each column reach the scan as literals, so
+    that it skips the folders of all other days.
+    """
+    touched = touched.distinct()
+    names = touched.columns
+    ends = touched.agg(*[f(c) for c in names for f in (F.min, F.max)]).first()
+    # The table was rewritten by an earlier batch: drop any cached listing.
+    spark.catalog.refreshByPath(path)
+    stored = spark.read.parquet(path)
+    for i, c in enumerate(names):
+        stored = stored.where(F.col(c).between(F.lit(ends[2 * i]), F.lit(ends[2 * i + 1])))
+    return stored.join(touched, names, "left_semi")
+
+
+def replace_partitions(rows: DataFrame, path: str, names: list[str]) -> DataFrame:
+    """Overwrite the partitions that ``rows`` fall into; returns the rows, cut off from the files they came from."""
+    rows = rows.checkpoint(eager=True)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*names).parquet(path)
+    return rows
+
+
+def add_new_rows(spark: SparkSession, batch: DataFrame, path: str, parts: dict[str, Column]) -> DataFrame:
+    """Add the batch's rows to the table at ``path``, exact repeats once;
+    returns all rows of the partitions touched."""
+    work_dir(spark)
+    rows = batch.withColumns(parts)
+    if table_exists(spark, path):
+        rows = stored_near(spark, path, rows.select(*parts)).unionByName(rows)
+    return replace_partitions(rows.distinct(), path, list(parts)).drop(*parts)
+
+
 def upsert_replace(
     spark: SparkSession,
     batch: DataFrame,
@@ -85,19 +122,9 @@ def upsert_replace(
     names = list(parts)
     b = batch.withColumns(parts)
     if table_exists(spark, path):
-        touched = b.select(*names).distinct()
-        # The table was rewritten by an earlier batch: drop any cached listing.
-        spark.catalog.refreshByPath(path)
-        # ``touched`` lists partitions: at most (days x buckets) rows.
-        current = spark.read.parquet(path).join(F.broadcast(touched), names, "left_semi")
+        current = stored_near(spark, path, b.select(*names))
         kept = current.join(b.select(*replace_on).distinct(), list(replace_on), "left_anti")
         combined = kept.unionByName(b.select(*kept.columns))
     else:
         combined = b
-    merged = combined.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*names)
-        .parquet(path)
-    )
+    replace_partitions(combined, path, names)

@@ -33,8 +33,17 @@ def build_availability_table(spark: SparkSession, root: str, out: str | None = N
     """Parse all exports, keep one cell per metric and timestamp, enrich and
     write the table (replacing an earlier one); returns the written table."""
     out = out or table_dir(spark, "availability_from_exports")
-    obs = materialize(export_observations(read_table(spark, root, "metric_exports")))
-    store.write_parquet(enrich(obs), out)
+    return _build(spark, read_table(spark, root, "metric_exports"), out)
+
+
+def build_table_from_folder(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Build the availability table from all ``.csv`` exports in a folder, at
+    any depth, and write it (replacing an earlier one); returns the written table."""
+    return _build(spark, ex.scan_export_files(spark, folder), out or table_dir(spark, "availability_from_folder"))
+
+
+def _build(spark: SparkSession, files: DataFrame, out: str) -> DataFrame:
+    store.write_parquet(enrich(materialize(export_observations(files))), out)
     return store.read_parquet(spark, out)
 
 

@@ -30,28 +30,41 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.llm.components import connected_components
-from pulsegrid.llm.text import lower_words
 from pulsegrid.session import materialize
 
 BLOCK = 1000
 #: MinHash values in a band, and the most that a link's chance to be missed may be.
 BAND = 7
 MISSED = 1e-7
-CACHED_WORDS = 500_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+#: A random number for each byte, A-Z as a-z, and for white space none.
+_BYTES = np.random.default_rng(2).integers(1, 1 << 64, 256, np.uint64)
+_BYTES[65:91] = _BYTES[97:123]
+_SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
 
 
-class _Hashes(dict):
-    """64-bit hash of each word, computed once while it is kept."""
+@cache
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of an odd number and of its inverse, modulo 2^64."""
+    odd = 0x2545F4914F6CDD1D
+    both = np.full((2, n), [[odd], [pow(odd, -1, 1 << 64)]], np.uint64)
+    both[:, 0] = 1
+    return tuple(np.cumprod(both, axis=1, dtype=np.uint64))
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = h = xxhash.xxh3_64_intdigest(word)
-        return h
 
+def word_hashes(text: str | None) -> np.ndarray:
+    """64-bit hash of each word of ``text``, A-Z lower-cased.
 
-_hashes = _Hashes()
+    A word's hash is a polynomial of its bytes, taken from running sums over
+    the whole text, so no word is handled on its own.
+    """
+    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
+    edges = np.flatnonzero(np.diff(_SPACES[data], prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    up, down = _powers(1 << max(12, len(data).bit_length()))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTES[data] * up[: len(data)], out=sums[1:])
+    return _mixed((sums[ends] - sums[starts]) * down[starts])
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -65,15 +78,15 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
     A text with fewer words than ``width`` has its whole word sequence as the
     only shingle; one without words has none.
     """
-    words = lower_words(text)
-    if not words:
+    h = word_hashes(text)
+    if not len(h):
         return np.empty(0, np.uint64)
-    h = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
     n = max(1, len(h) - width + 1)
     out = np.full(n, min(len(h), width), np.uint64)
     for i in range(min(len(h), width)):
         out = _mixed(out * _MIX + h[i : i + n])
-    return np.unique(out)
+    out.sort()
+    return out[np.concatenate([[True], out[1:] != out[:-1]])]
 
 
 @cache
@@ -90,8 +103,11 @@ def band_signatures(s: np.ndarray, percent: int) -> np.ndarray:
         return np.empty(0, np.int64)
     flips, factors = _permutations(percent)
     x, least = (s >> np.uint64(32)).astype(np.uint32)[:, None], np.full(len(flips), 0xFFFFFFFF, np.uint32)
-    for i in range(0, len(x), 128):
-        least = np.minimum(least, ((x[i : i + 128] ^ flips) * factors).min(axis=0))
+    room = np.empty((min(len(x), 256), len(flips)), np.uint32)
+    for i in range(0, len(x), 256):
+        hashed = np.bitwise_xor(x[i : i + 256], flips, out=room[: len(x) - i])
+        np.multiply(hashed, factors, out=hashed)
+        np.minimum(least, hashed.min(axis=0), out=least)
     bands = least.astype(np.uint64).reshape(-1, BAND)
     out = np.arange(len(bands), dtype=np.uint64)
     for i in range(BAND):

@@ -38,22 +38,23 @@ class WordEncoder:
     words of the older half of the cache that are not met again are dropped.
     """
 
-    def __init__(self, path: str, mark: str = "<|startoftext|>") -> None:
+    def __init__(self, path: str, mark: str = "\x00") -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.mark, self.mark_id = mark, self.tokenizer.token_to_id(mark)
+        self.mark = mark
+        (self.mark_id,) = self._ids(mark)
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
 
     def _encode(self, words: list[bytes]) -> Iterator[bytes]:
-        """Ids of each word. They are encoded together, a special token between them."""
+        """Ids of each word. They are encoded together, a word that none of them holds between them."""
         for i in range(0, len(words), 2000):
-            ids = self._ids(self.mark.join(w.decode("utf-8") for w in words[i : i + 2000]))
+            ids = self._ids(f" {self.mark} ".join(w.decode("utf-8") for w in words[i : i + 2000]))
             ends = np.flatnonzero(ids == self.mark_id)
             data = ids.tobytes()
             yield from (data[4 * a : 4 * b] for a, b in zip([0, *(ends + 1).tolist()], [*ends.tolist(), len(ids)]))
@@ -68,9 +69,10 @@ class WordEncoder:
             new = {w for words in split for w in words}
         self.known.update((w, self.older[w]) for w in new if w in self.older)
         new = list(new.difference(self.known))
-        odd = [w for w in new if b"<|" in w]
+        mark = self.mark.encode("utf-8")
+        odd = [w for w in new if b"<|" in w or mark in w]
         self.known.update((w, self._ids(w.decode("utf-8")).tobytes()) for w in odd)
-        plain = [w for w in new if b"<|" not in w]
+        plain = [w for w in new if w not in self.known]
         self.known.update(zip(plain, self._encode(plain)))
         of = self.known.__getitem__
         return [b"".join(map(of, words)) for words in split]

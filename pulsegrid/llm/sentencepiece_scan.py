@@ -11,7 +11,8 @@ traced back on its own.
 
 Where no piece can span two neighbouring characters, all paths meet. Between
 such points the best pieces of a segment (mostly a word) don't depend on what
-surrounds it, so they are found once and kept.
+surrounds it, so they are found once and kept. New segments are searched many
+at a time, as one max-plus product for each character position.
 """
 
 from __future__ import annotations
@@ -33,6 +34,10 @@ from pulsegrid.session import materialize
 SPACE = "▁"
 CACHED_SEGMENTS = 400_000
 NEVER = -(1 << 61)
+#: Segments of more characters are searched alone; so many characters are searched at a time.
+LONG_SEGMENT = 48
+CHARS_AT_ONCE = 20_000
+NO_CHAR = 0x110000
 
 
 class _Segments(dict):
@@ -73,6 +78,21 @@ class Pieces:
         rest = f"[^{apart}]+" if inner else f"{SPACE}*[^{SPACE}{apart}]+|{SPACE}+"
         self.segments = re.compile(f"[{apart}]|{rest}" if apart else rest, re.S).findall
         self.known = _Segments(self)
+        # Scores by id. A foreign character counts once, at its first byte; -2 stands for one, -1 for no piece.
+        self.scores = np.full(len(self.texts) + 2, NEVER, np.int64)
+        for i, score in self.found.values():
+            self.scores[i] = score
+        self.scores[self.bytes] = [0 if 0x80 <= b < 0xC0 else self.unknown for b in range(256)]
+        self.scores[-2] = self.unknown
+        # Prefixes of pieces are numbered; a step is a prefix's number and the next character.
+        numbers, steps = {"": 0}, []
+        for x in self.found:
+            for i in range(len(x)):
+                if x[: i + 1] not in numbers:
+                    steps.append((numbers[x[:i]] << 21 | ord(x[i]), len(numbers)))
+                    numbers[x[: i + 1]] = len(numbers)
+        self.steps, self.reached = np.array(sorted(steps), np.int64).T.copy()
+        self.piece_at = np.array([self.found.get(x, (-1,))[0] for x in numbers], np.int32)
 
     def edges(self, text: str, at: int) -> Iterator[tuple[int, int, int | None]]:
         """(end, score, id) of the pieces that start at ``at``; a character that is no piece has id None."""
@@ -106,6 +126,63 @@ class Pieces:
             end = at
         return tuple(out[::-1]), total
 
+    def pieces_ending(self, chars: np.ndarray) -> np.ndarray:
+        """Ids of the pieces that end at each of ``chars``, the longest possible length first."""
+        ids = np.full((len(chars), self.longest), -1, np.int32)
+        at, prefix = np.arange(len(chars)), np.zeros(len(chars), np.int64)
+        for i in range(self.longest):
+            step = prefix << 21 | chars[at]
+            place = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+            hit = self.steps[place] == step
+            # No piece has the mark that ends each segment, so none runs past it.
+            prefix, at = self.reached[place[hit]], at[hit] + 1
+            ids[at - 1, self.longest - 1 - i] = self.piece_at[prefix]
+        ids[ids[:, -1] == -1, -1] = -2
+        return ids
+
+    def trace_all(self, segments: list[str]) -> Iterator[bytes]:
+        """Ids of each segment as 32-bit integers, all of them searched together."""
+        n, width, rows = self.longest, max(map(len, segments)), np.arange(len(segments))
+        sizes = np.fromiter(map(len, segments), np.int64, len(segments))
+        chars = np.full((len(segments), width + 1), NO_CHAR, np.int64)
+        chars[np.arange(width + 1) < sizes[:, None]] = np.frombuffer("".join(segments).encode("utf-32-le"), np.uint32)
+        ids = self.pieces_ending(chars.ravel()).reshape(len(segments), width + 1, n)
+        score, last = np.full((len(segments), n + width + 1), NEVER, np.int64), np.zeros((len(segments), width + 1), np.int64)
+        score[:, n] = 0
+        for end in range(1, width + 1):
+            paths = score[:, end : end + n] + self.scores[ids[:, end - 1]]
+            last[:, end] = best = paths.argmax(axis=1)
+            score[:, n + end] = paths[rows, best]
+        found, end = np.full((len(segments), width), -1, np.int32), sizes.copy()
+        for i in range(width - 1, -1, -1):
+            more = np.flatnonzero(end)
+            piece = last[more, end[more]]
+            found[more, i] = ids[more, end[more] - 1, piece]
+            end[more] -= n - piece
+        data, ends = found[found != -1].tobytes(), np.cumsum((found != -1).sum(axis=1)) * 4
+        foreign = (found == -2).any(axis=1)
+        for x, a, b, alone in zip(segments, [0, *ends.tolist()], ends.tolist(), foreign.tolist()):
+            yield np.array(self.trace(x, len(x), len(x))[0], np.int32).tobytes() if alone else data[a:b]
+
+    def learn(self, segments: set[str]) -> None:
+        """Keep the ids of all ``segments``."""
+        new = segments.difference(self.known)
+        if len(self.known) + len(new) > CACHED_SEGMENTS:
+            self.known.clear()
+            new = segments
+        new = sorted((x for x in new if len(x) <= LONG_SEGMENT), key=len)
+        while new:
+            # The longest of those taken sets the width.
+            size = CHARS_AT_ONCE // (len(new[-1]) + 1)
+            some, new = new[-size:], new[:-size]
+            self.known.update(zip(some, self.trace_all(some)))
+
+    def encode_all(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """Best pieces of each text, spaces already replaced."""
+        for i in range(0, len(texts), 250):
+            self.learn({x for text in texts[i : i + 250] for x in self.segments(text)})
+            yield from map(self.encode, texts[i : i + 250])
+
     def encode(self, text: str) -> np.ndarray:
         """Best pieces of a text, spaces already replaced."""
         return np.frombuffer(b"".join(map(self.known.__getitem__, self.segments(text))), np.int32)
@@ -131,7 +208,8 @@ class Pieces:
                 after = self.best(text, size, i)[0][size : size + n]
                 out[i, : len(after)] = after
             return out
-        middle = sum(self.trace(x, len(x), len(x))[1] for x in self.segments(text[first : ends[-1]]))
+        self.learn(set(self.segments(text[first : ends[-1]])))
+        middle = int(self.scores[self.encode(text[first : ends[-1]])].sum())
         after = np.array(self.best(text[ends[-1] :], size - ends[-1])[0][size - ends[-1] :][:n])
         for i in enter:
             out[i, : len(after)] = np.where(after > NEVER, after + middle + self.best(text[:first], first, i)[0][first], NEVER)
@@ -142,7 +220,7 @@ class Pieces:
         text, size = text[enters:], size - enters
         met = (self.meeting_points(text, size) or [0])[-1]
         rest = self.trace(text[met:], size - met, size - met + leaves)[0]
-        return np.r_[self.encode(text[:met]), np.array(rest, np.int32)]
+        return np.r_[next(self.encode_all([text[:met]])), np.array(rest, np.int32)]
 
 
 _pieces: dict[str, Pieces] = {}
@@ -196,7 +274,7 @@ def encode_documents(docs: DataFrame, model: str, chunk_chars: int = 50_000) ->
     def whole(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         pieces = load(model)
         for batch in texts:
-            yield pd.Series([pieces.encode(prepared(x)) for x in batch])
+            yield pd.Series(list(pieces.encode_all([prepared(x) for x in batch])), dtype=object)
 
     def matrices(rows: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         pieces = load(model)

@@ -407,9 +407,12 @@ def day_overlay(curves: DataFrame, labels: list[tuple[str, str]]) -> DataFrame:
     column per chosen day.
 
     ``labels`` lists ``(iso_date, column_label)`` pairs in display order;
-    the pivot width is fixed by the caller, never by the data.
+    the pivot width is fixed by the caller, never by the data. Without labels
+    there are no rows.
     """
     m = (F.col("hour") * 60 + F.col("minute")).cast("int")
+    if not labels:
+        return curves.where(F.lit(False)).select(K, m.alias("m"), F.lit("").alias("t"))
     label_of = F.create_map(*[x for d, lab in labels for x in (F.lit(d), F.lit(lab))])
     return (
         curves.withColumn("m", m)
@@ -423,6 +426,17 @@ def day_overlay(curves: DataFrame, labels: list[tuple[str, str]]) -> DataFrame:
     )
 
 
+def iso_dates(days: str) -> list[str]:
+    """Distinct ISO dates of a comma-separated list, in its order; what is no date is left out."""
+    out = {}
+    for d in days.split(","):
+        try:
+            out[_dt.date(*map(int, d.split("-"))).isoformat()] = None
+        except (TypeError, ValueError):
+            continue
+    return list(out)
+
+
 def day_labels(dates: list[str]) -> list[tuple[str, str]]:
     """Labels like ``Sun 02-01`` for ISO dates."""
     out = []

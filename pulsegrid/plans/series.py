@@ -203,12 +203,13 @@ def day_overlay(spark: SparkSession, root: str, days: str | None = None) -> Data
 
     Without ``days`` every observed date becomes a column (the date list is
     one row per day of history, collected to fix the pivot's columns).
+    Days may lack leading zeros and repeat; what is no date is left out.
     """
     e = enriched(spark, root, row_frames=False)
     if days is None or not days.strip():
         items = [r[0].isoformat() for r in e.select("date").distinct().orderBy("date").collect()]
     else:
-        items = [d.strip() for d in days.split(",") if d.strip()]
+        items = rep.iso_dates(days)
     curves = rep.daily_curves(e, ",".join(items))
     return rep.day_overlay(curves, rep.day_labels(items))
 

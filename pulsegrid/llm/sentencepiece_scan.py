@@ -1,27 +1,14 @@
-"""SentencePiece encoding as a max-plus scan.
+"""SentencePiece encoding and decoding of texts of any length.
 
-An encoding cuts a text into pieces of a vocabulary so that the sum of their
-scores is largest; characters outside it become byte pieces. The search for
-the best cuts is a product of matrices over (max, +). Giant texts are split
-into chunks. Each chunk, on its own, gives the matrix of best scores between
-the states at its two boundaries, a state being how far the piece that crosses
-the boundary reaches into the next chunk. The matrices of a text are combined
-associatively, which fixes the state at every boundary, and then each chunk is
-traced back on its own.
-
-Where no piece can span two neighbouring characters, all paths meet. Between
-such points the best pieces of a segment (mostly a word) don't depend on what
-surrounds it, so they are found once and kept. New segments are searched many
-at a time, as one max-plus product for each character position.
+Ids are those that the SentencePiece library gives for the whole text. Giant
+texts are cut into chunks that many tasks encode. A cut lies between two
+characters that no piece of the vocabulary holds next to one another: no merge
+can cross it, so the chunks' ids, joined, are the ids of the text.
 """
 
 from __future__ import annotations
 
-import math
-import re
-from bisect import bisect_right
-from collections.abc import Iterable, Iterator
-from itertools import accumulate
+from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
@@ -29,198 +16,48 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsegrid.session import materialize
-
 SPACE = "▁"
-CACHED_SEGMENTS = 400_000
-NEVER = -(1 << 61)
-#: Segments of more characters are searched alone; so many characters are searched at a time.
-LONG_SEGMENT = 48
-CHARS_AT_ONCE = 20_000
-NO_CHAR = 0x110000
-
-
-class _Segments(dict):
-    """Ids of each segment as 32-bit integers, found once while the segment is kept."""
-
-    def __init__(self, pieces: Pieces) -> None:
-        self.pieces = pieces
-
-    def __missing__(self, x: str) -> bytes:
-        if len(self) >= CACHED_SEGMENTS:
-            self.clear()
-        self[x] = ids = np.array(self.pieces.trace(x, len(x), len(x))[0], np.int32).tobytes()
-        return ids
+#: Texts whose ids are Python numbers at the same time, which take nine times the memory of an array's.
+TEXTS_AT_ONCE = 64
 
 
 class Pieces:
-    """Vocabulary of a model file: pieces with whole-number scores, and how to cut texts into segments."""
+    """A model file's encoder, and where its texts can be cut."""
 
     def __init__(self, path: str) -> None:
         from sentencepiece import SentencePieceProcessor
 
-        sp = SentencePieceProcessor(model_file=path)
-        ids = [i for i in range(sp.get_piece_size()) if not (sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i))]
-        self.texts = [sp.id_to_piece(i) for i in range(sp.get_piece_size())]
-        # Thousandths of the log-probability that Zipf's law gives a piece of this rank: a file of merges has ranks only.
-        all_ranks = math.log(sum(1 / (r + 1) for r in range(len(ids))))
-        self.found = {self.texts[i]: (i, -round(1000 * (math.log(r + 1) + all_ranks))) for r, i in enumerate(ids)}
-        self.bytes = [sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.decoded = [x.replace(SPACE, " ").encode("utf-8") for x in self.texts]
-        for b, i in enumerate(self.bytes):
-            self.decoded[i] = bytes([b])
-        self.longest = max(map(len, self.found))
-        self.unknown = min(x for _, x in self.found.values()) - 10_000
-        chars = set("".join(self.found))
-        apart = "".join(c for c in "\n\t\x00" if c not in chars)
-        inner = any(SPACE in x.lstrip(SPACE) for x in self.found)
-        # With a piece that holds a space after another character, only foreign characters part segments.
-        rest = f"[^{apart}]+" if inner else f"{SPACE}*[^{SPACE}{apart}]+|{SPACE}+"
-        self.segments = re.compile(f"[{apart}]|{rest}" if apart else rest, re.S).findall
-        self.known = _Segments(self)
-        # Scores by id. A foreign character counts once, at its first byte; -2 stands for one, -1 for no piece.
-        self.scores = np.full(len(self.texts) + 2, NEVER, np.int64)
-        for i, score in self.found.values():
-            self.scores[i] = score
-        self.scores[self.bytes] = [0 if 0x80 <= b < 0xC0 else self.unknown for b in range(256)]
-        self.scores[-2] = self.unknown
-        # Prefixes of pieces are numbered; a step is a prefix's number and the next character.
-        numbers, steps = {"": 0}, []
-        for x in self.found:
-            for i in range(len(x)):
-                if x[: i + 1] not in numbers:
-                    steps.append((numbers[x[:i]] << 21 | ord(x[i]), len(numbers)))
-                    numbers[x[: i + 1]] = len(numbers)
-        self.steps, self.reached = np.array(sorted(steps), np.int64).T.copy()
-        self.piece_at = np.array([self.found.get(x, (-1,))[0] for x in numbers], np.int32)
-
-    def edges(self, text: str, at: int) -> Iterator[tuple[int, int, int | None]]:
-        """(end, score, id) of the pieces that start at ``at``; a character that is no piece has id None."""
-        if text[at] not in self.found:
-            yield at + 1, self.unknown, None
-        for end in range(at + 1, min(len(text), at + self.longest) + 1):
-            if hit := self.found.get(text[at:end]):
-                yield end, hit[1], hit[0]
-
-    def best(self, text: str, stop: int, start: int = 0) -> tuple[list[int], list[tuple[int, int | None]]]:
-        """Best score of a path from ``start`` to each position, and the last piece (start, id) on it.
-
-        Pieces start before ``stop``. Of equal scores, the longest last piece wins.
-        """
-        score, last = [NEVER] * (len(text) + 1), [(0, None)] * (len(text) + 1)
-        score[start] = 0
-        for at in range(start, stop):
-            if (so_far := score[at]) > NEVER:
-                for end, gain, piece in self.edges(text, at):
-                    if so_far + gain > score[end]:
-                        score[end], last[end] = so_far + gain, (at, piece)
-        return score, last
-
-    def trace(self, text: str, stop: int, end: int) -> tuple[tuple[int, ...], int]:
-        """Ids on the best path to ``end`` whose pieces start before ``stop``, and its score."""
-        score, last = self.best(text, stop)
-        total, out = score[end], []
-        while end:
-            at, piece = last[end]
-            out += [piece] if piece is not None else [self.bytes[b] for b in reversed(text[at:end].encode("utf-8"))]
-            end = at
-        return tuple(out[::-1]), total
-
-    def pieces_ending(self, chars: np.ndarray) -> np.ndarray:
-        """Ids of the pieces that end at each of ``chars``, the longest possible length first."""
-        ids = np.full((len(chars), self.longest), -1, np.int32)
-        at, prefix = np.arange(len(chars)), np.zeros(len(chars), np.int64)
-        for i in range(self.longest):
-            step = prefix << 21 | chars[at]
-            place = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
-            hit = self.steps[place] == step
-            # No piece has the mark that ends each segment, so none runs past it.
-            prefix, at = self.reached[place[hit]], at[hit] + 1
-            ids[at - 1, self.longest - 1 - i] = self.piece_at[prefix]
-        ids[ids[:, -1] == -1, -1] = -2
-        return ids
-
-    def trace_all(self, segments: list[str]) -> Iterator[bytes]:
-        """Ids of each segment as 32-bit integers, all of them searched together."""
-        n, width, rows = self.longest, max(map(len, segments)), np.arange(len(segments))
-        sizes = np.fromiter(map(len, segments), np.int64, len(segments))
-        chars = np.full((len(segments), width + 1), NO_CHAR, np.int64)
-        chars[np.arange(width + 1) < sizes[:, None]] = np.frombuffer("".join(segments).encode("utf-32-le"), np.uint32)
-        ids = self.pieces_ending(chars.ravel()).reshape(len(segments), width + 1, n)
-        score, last = np.full((len(segments), n + width + 1), NEVER, np.int64), np.zeros((len(segments), width + 1), np.int64)
-        score[:, n] = 0
-        for end in range(1, width + 1):
-            paths = score[:, end : end + n] + self.scores[ids[:, end - 1]]
-            last[:, end] = best = paths.argmax(axis=1)
-            score[:, n + end] = paths[rows, best]
-        found, end = np.full((len(segments), width), -1, np.int32), sizes.copy()
-        for i in range(width - 1, -1, -1):
-            more = np.flatnonzero(end)
-            piece = last[more, end[more]]
-            found[more, i] = ids[more, end[more] - 1, piece]
-            end[more] -= n - piece
-        data, ends = found[found != -1].tobytes(), np.cumsum((found != -1).sum(axis=1)) * 4
-        foreign = (found == -2).any(axis=1)
-        for x, a, b, alone in zip(segments, [0, *ends.tolist()], ends.tolist(), foreign.tolist()):
-            yield np.array(self.trace(x, len(x), len(x))[0], np.int32).tobytes() if alone else data[a:b]
-
-    def learn(self, segments: set[str]) -> None:
-        """Keep the ids of all ``segments``."""
-        new = segments.difference(self.known)
-        if len(self.known) + len(new) > CACHED_SEGMENTS:
-            self.known.clear()
-            new = segments
-        new = sorted((x for x in new if len(x) <= LONG_SEGMENT), key=len)
-        while new:
-            # The longest of those taken sets the width.
-            size = CHARS_AT_ONCE // (len(new[-1]) + 1)
-            some, new = new[-size:], new[:-size]
-            self.known.update(zip(some, self.trace_all(some)))
-
-    def encode_all(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """Best pieces of each text, spaces already replaced."""
-        for i in range(0, len(texts), 250):
-            self.learn({x for text in texts[i : i + 250] for x in self.segments(text)})
-            yield from map(self.encode, texts[i : i + 250])
-
-    def encode(self, text: str) -> np.ndarray:
-        """Best pieces of a text, spaces already replaced."""
-        return np.frombuffer(b"".join(map(self.known.__getitem__, self.segments(text))), np.int32)
-
-    def meeting_points(self, text: str, size: int) -> list[int]:
-        """Positions up to ``size`` that no piece spans."""
-        ends = list(accumulate(map(len, self.segments(text))))
-        return ends[: bisect_right(ends, size)]
-
-    def transfer(self, text: str, size: int) -> np.ndarray:
-        """Best scores between the boundary states of a chunk of ``size`` characters.
-
-        ``text`` runs on behind the chunk as far as a piece can reach. Row i is
-        the path that enters i characters into the chunk, column j the one that
-        leaves j characters into the next.
-        """
-        n, out = self.longest, np.full((self.longest, self.longest), NEVER, np.int64)
-        ends = self.meeting_points(text, size)
-        first = next((x for x in ends if x >= n), None)
-        enter = range(min(n, size + 1))
-        if first is None:
-            for i in enter:
-                after = self.best(text, size, i)[0][size : size + n]
-                out[i, : len(after)] = after
-            return out
-        self.learn(set(self.segments(text[first : ends[-1]])))
-        middle = int(self.scores[self.encode(text[first : ends[-1]])].sum())
-        after = np.array(self.best(text[ends[-1] :], size - ends[-1])[0][size - ends[-1] :][:n])
-        for i in enter:
-            out[i, : len(after)] = np.where(after > NEVER, after + middle + self.best(text[:first], first, i)[0][first], NEVER)
-        return out
-
-    def trace_chunk(self, text: str, size: int, enters: int, leaves: int) -> np.ndarray:
-        """Ids of the chunk's pieces between known boundary states."""
-        text, size = text[enters:], size - enters
-        met = (self.meeting_points(text, size) or [0])[-1]
-        rest = self.trace(text[met:], size - met, size - met + leaves)[0]
-        return np.r_[next(self.encode_all([text[:met]])), np.array(rest, np.int32)]
+        self.model = sp = SentencePieceProcessor(model_file=path)
+        special = (sp.is_control, sp.is_unknown, sp.is_byte)
+        found = [sp.id_to_piece(i) for i in range(sp.get_piece_size()) if not any(f(i) for f in special)]
+        self.pairs = {x[i : i + 2] for x in found for i in range(len(x) - 1)}
+        chars = set("".join(found))
+        # The library puts a space before what it encodes; this character, part of no piece, keeps it off a chunk.
+        self.mark = next(c for c in map(chr, range(1, 0x110000)) if c not in chars)
+        self.before = len(sp.encode(self.mark))
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text."""
+        some = (texts[i : i + TEXTS_AT_ONCE] for i in range(0, len(texts), TEXTS_AT_ONCE))
+        return [np.array(ids, np.int32) for x in some for ids in self.model.encode(x, num_threads=1)]
+
+    def chunks(self, text: str, size: int) -> Iterator[str]:
+        """``text`` with its leading space, all spaces visible, cut at the first possible place after every ``size`` characters."""
+        text, start = (" " + text).replace(" ", SPACE), 0
+        while start < len(text):
+            end = start + size
+            while text[end - 1 : end + 1] in self.pairs:
+                end += 1
+            yield text[start:end]
+            start = end
+
+    def encode_chunks(self, chunks: list[str]) -> list[np.ndarray]:
+        """Ids of each chunk within its text."""
+        return [x[self.before :] for x in self.encode([self.mark + x for x in chunks])]
+
+    def decode(self, ids: np.ndarray) -> str:
+        """Text of ``ids``."""
+        return self.model.decode(ids.tolist())
 
 
 _pieces: dict[str, Pieces] = {}
@@ -233,105 +70,51 @@ def load(path: str) -> Pieces:
     return _pieces[path]
 
 
-def combine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Max-plus product: best scores through two neighbouring chunks."""
-    return np.maximum((a[..., :, :, None] + b[..., None, :, :]).max(axis=-2), NEVER)
-
-
-def boundary_states(matrices: np.ndarray) -> list[int]:
-    """State at each boundary of a text, from its chunks' matrices (chunk, state, state).
+def encoded_and_checked(docs: DataFrame, model: str, chunk_chars: int = 50_000) -> DataFrame:
+    """(doc_id, n_pieces, ids, n_chunks, text_crc32) of each row of ``docs`` (doc_id, text); a null or empty text has no ids.
 
-    Products over pairs, pairs of pairs and so on are formed level by level;
-    the best state between two halves follows from the states around them.
+    The checksum is that of the text decoded from ``ids``. It equals
+    ``crc32(text)`` of the source, which a reader can verify without it. Texts
+    of over ``chunk_chars`` characters are encoded in chunks by many tasks; the
+    result is that of the whole text.
     """
-    levels = [matrices]
-    while len(m := levels[-1]) > 1:
-        pairs = combine(m[: len(m) // 2 * 2 : 2], m[1::2])
-        levels.append(np.concatenate([pairs, m[len(pairs) * 2 :]]))
-    states = [0, 0]
-    for m in levels[-2::-1]:
-        finer = [0]
-        for i, (a, b) in enumerate(zip(states, states[1:])):
-            if 2 * i + 1 < len(m):
-                finer.append(int(np.argmax(m[2 * i][a] + m[2 * i + 1][:, b])))
-            finer.append(b)
-        states = finer
-    return states
-
-
-def prepared(text: str | None) -> str:
-    """``text`` as the model reads it: a space in front and every space visible; nothing for an empty text."""
-    return (" " + text).replace(" ", SPACE) if text else ""
 
+    def checksum(ids: np.ndarray) -> int:
+        return crc32(load(model).decode(ids).encode("utf-8"))
 
-def encode_documents(docs: DataFrame, model: str, chunk_chars: int = 50_000) -> DataFrame:
-    """(doc_id, ids, n_chunks) of each row of ``docs`` (doc_id, text); a null or empty text has no ids.
-
-    Texts of over ``chunk_chars`` characters are encoded in chunks by many
-    tasks; the result is that of the whole text.
-    """
-
-    def whole(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces = load(model)
+    def whole(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
-            yield pd.Series(list(pieces.encode_all([prepared(x) for x in batch])), dtype=object)
+            ids = load(model).encode([x or "" for x in batch])
+            yield pd.DataFrame({"ids": ids, "text_crc32": [checksum(x) for x in ids]})
 
-    def matrices(rows: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        pieces = load(model)
-        for texts, sizes in rows:
-            yield pd.Series([pieces.transfer(x, n).tobytes() for x, n in zip(texts, sizes)])
+    def cut(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in texts:
+            yield pd.Series([list(load(model).chunks(x, chunk_chars)) for x in batch], dtype=object)
 
-    def states(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("chunk")
-        n = load(model).longest
-        at = boundary_states(np.stack([np.frombuffer(x, np.int64).reshape(n, n) for x in group["matrix"]]))
-        return pd.DataFrame({"row_id": group["row_id"], "chunk": group["chunk"], "enters": at[:-1], "leaves": at[1:]})
+    def part(chunks: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in chunks:
+            yield pd.Series(load(model).encode_chunks(list(batch)), dtype=object)
 
-    def traced(rows: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
-        pieces = load(model)
-        for columns in rows:
-            yield pd.Series([pieces.trace_chunk(*x) for x in zip(*columns)])
+    def checksums(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in ids:
+            yield pd.Series([checksum(x) for x in batch], dtype="int64")
 
     udf, each = F.pandas_udf, F.PandasUDFType.SCALAR_ITER
     docs = docs.select("doc_id", "text")
     giant = F.coalesce(F.length("text"), F.lit(0)) > chunk_chars
-    short = docs.where(~giant).select("doc_id", udf(whole, "array<int>", each)("text").alias("ids"), F.lit(1).alias("n_chunks"))
-    n = load(model).longest
-    text = F.translate(F.concat(F.lit(" "), "text"), " ", SPACE)
-    chunks = materialize(
+    # Encoded and checked by one worker: a second one would hold the batch again.
+    short = docs.where(~giant).select("doc_id", udf(whole, "ids array<int>, text_crc32 long", each)("text").alias("e"))
+    chunks = (
         docs.where(giant)
-        .select("doc_id", F.monotonically_increasing_id().alias("row_id"), text.alias("text"))
-        .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.expr(f"(length(text) - 1) div {chunk_chars}"))))
-        .withColumn("size", F.least(F.lit(chunk_chars), F.length("text") - F.col("chunk") * chunk_chars))
-        .withColumn("text", F.substring("text", F.col("chunk") * chunk_chars + 1, F.lit(chunk_chars + n)))
-    ).repartition("row_id", "chunk")
-    with_matrix = chunks.select("row_id", "chunk", udf(matrices, "binary", each)("text", "size").alias("matrix"))
-    through = with_matrix.groupBy("row_id").applyInPandas(states, "row_id long, chunk int, enters int, leaves int")
-    cut = chunks.join(through, ["row_id", "chunk"]).select(
-        "doc_id", "row_id", "chunk", udf(traced, "array<int>", each)("text", "size", "enters", "leaves").alias("ids")
+        .select("doc_id", F.monotonically_increasing_id().alias("row_id"), udf(cut, "array<string>", each)("text").alias("chunks"))
+        .select("doc_id", "row_id", F.posexplode("chunks").alias("chunk", "text"))
+        .repartition("row_id", "chunk")
     )
+    encoded = chunks.select("doc_id", "row_id", "chunk", udf(part, "array<int>", each)("text").alias("ids"))
     parts = F.array_sort(F.collect_list(F.struct("chunk", "ids")))
-    joined = cut.groupBy("row_id", "doc_id").agg(parts.alias("parts"))
-    ids = F.flatten(F.transform("parts", lambda p: p.ids))
-    return short.union(joined.select("doc_id", ids.alias("ids"), F.size("parts").alias("n_chunks")))
-
-
-def decode(pieces: Pieces, ids: Iterable[int]) -> str:
-    """Text of ``ids``: bytes joined, visible spaces turned back and the leading one dropped."""
-    return b"".join(map(pieces.decoded.__getitem__, ids)).decode("utf-8")[1:]
-
-
-def encoded_and_checked(docs: DataFrame, model: str, chunk_chars: int = 50_000) -> DataFrame:
-    """(doc_id, n_pieces, ids, n_chunks, text_crc32) of each row; the checksum is that of the text decoded from ``ids``.
-
-    It equals ``crc32(text)`` of the source, which a reader can verify without it.
-    """
-
-    def checksums(rows: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces = load(model)
-        for batch in rows:
-            yield pd.Series([crc32(decode(pieces, x).encode("utf-8")) for x in batch], dtype="int64")
-
-    found = encode_documents(docs, model, chunk_chars)
-    check = F.pandas_udf(checksums, "long", F.PandasUDFType.SCALAR_ITER)("ids")
-    return found.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "n_chunks", check.alias("text_crc32"))
+    joined = encoded.groupBy("row_id", "doc_id").agg(parts.alias("parts"))
+    joined = joined.select("doc_id", F.flatten(F.transform("parts", lambda p: p.ids)).alias("ids"), F.size("parts").alias("n_chunks"))
+    every = short.select("doc_id", "e.ids", F.lit(1).alias("n_chunks"), "e.text_crc32").union(
+        joined.select("doc_id", "ids", "n_chunks", udf(checksums, "long", each)("ids").alias("text_crc32"))
+    )
+    return every.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "n_chunks", "text_crc32")

@@ -118,10 +118,10 @@ def neighbour_graph(points: DataFrame, k: int = 24, rounds: int = 3, seeds: int
 
 
 def search(points: DataFrame, graph: DataFrame, queries: DataFrame, beam: int = 64, hops: int = 6, entries: int = 1024) -> DataFrame:
-    """(query_id, id, d): up to ``beam`` near vertices of every one of ``queries`` (query_id, q), by greedy graph search.
+    """(query_id, id, d): up to ``beam`` near vertices of every one of ``queries`` (query_id, q, own), by greedy graph search.
 
-    Each query starts from the nearest of ``entries`` vertices and of its own
-    place in the graph, if it has one. Every hop looks at the neighbours of
+    Each query starts from the nearest of ``entries`` vertices and from the
+    vertex ``own`` that equals it, if there is one. Every hop looks at the neighbours of
     its best vertices not yet looked at; a query is done when there are none.
     """
     sample = points.orderBy(F.xxhash64("id")).limit(entries).collect()
@@ -140,9 +140,10 @@ def search(points: DataFrame, graph: DataFrame, queries: DataFrame, beam: int =
 
     found_schema = "query_id long, id long, d float"
     found = queries.mapInPandas(enter, found_schema).withColumn("seen", F.lit(False))
-    own = queries.join(graph.select(F.col("id").alias("query_id")), "query_id").select("query_id", F.col("query_id").alias("id"), F.lit(0.0).cast("float"), F.lit(False))
+    own = queries.where("own is not null").select("query_id", F.col("own").alias("id"), F.lit(0.0).cast("float"), F.lit(False))
     best = Window.partitionBy("query_id").orderBy("d", "id")
-    found = materialize(found.union(own).distinct())
+    # An own vertex that is also an entry can come with a rounded distance.
+    found = materialize(found.union(own).groupBy("query_id", "id").agg(F.min("d").alias("d"), F.first("seen").alias("seen")))
     for _ in range(hops):
         step = found.where(~F.col("seen")).join(graph.select("id", F.explode("ids").alias("to")), "id")
         new = step.select("query_id", F.col("to").alias("id")).distinct().join(found, ["query_id", "id"], "left_anti")
@@ -172,8 +173,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
         rows.groupBy("v").agg(F.min("vec_id").alias("id")).select("id", "v", pack("v").alias("x"))
     )
     points = vertices.select("id", "x")
-    asked = materialize(usable_vectors(queries).select(F.col("vec_id").alias("query_id"), "v", pack("v").alias("q")))
-    found = search(points, neighbour_graph(points), asked.select("query_id", "q"))
+    placed = usable_vectors(queries).join(vertices.select("v", F.col("id").alias("own")), "v", "left")
+    asked = materialize(placed.select(F.col("vec_id").alias("query_id"), "v", pack("v").alias("q"), "own"))
+    found = search(points, neighbour_graph(points), asked.select("query_id", "q", "own"))
     # Of equal vectors, only the k + 1 smallest ids can be among the k nearest.
     copies = rows.join(vertices.select("id", "v"), "v").select("id", "vec_id")
     copies = copies.withColumn("r", F.row_number().over(Window.partitionBy("id").orderBy("vec_id"))).where(F.col("r") <= k + 1).drop("r")

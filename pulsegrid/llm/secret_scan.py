@@ -73,19 +73,30 @@ def fit_ratios(docs: DataFrame, sample_docs: int = 5000) -> np.ndarray:
 
     Random strings are generated; ordinary ones are the words of 8 or more key
     characters, outside any format rule's span, of the ``sample_docs``
-    documents whose hashed text comes first. Only counts reach the driver.
+    documents whose hashed text comes first. Only hashes and counts leave the
+    tasks that read the texts.
     """
+    hashed = docs.where("text is not null").select("text", F.xxhash64("text").alias("h"))
+    first = [r.h for r in hashed.select("h").orderBy("h").limit(sample_docs).collect()]
+    last = first[-1] if first else 0
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((128, 128), np.int64)
+        # Pairs of the texts before the last one and of the last one's copies; behind them, the number of texts.
+        total = np.zeros((2, 128 * 128 + 1), np.int64)
         for batch in batches:
-            for text in batch["text"]:
+            for text, h in zip(batch["text"], batch["h"]):
                 plain = HEX.sub(" ", ACCESS.sub(" ", ASSIGN.sub(" ", text)))
-                total += pair_counts(re.findall(r"[A-Za-z0-9+/_=-]{8,}", plain))
-        yield pd.DataFrame({"counts": [total.ravel()]})
-
-    sample = docs.where("text is not null").select("text").orderBy(F.xxhash64("text")).limit(sample_docs)
-    ordinary = sum((np.array(r.counts) for r in sample.mapInPandas(count, "counts array<long>").collect()), np.zeros(128 * 128, np.int64))
+                total[int(h == last), :-1] += pair_counts(re.findall(r"[A-Za-z0-9+/_=-]{8,}", plain)).ravel()
+                total[int(h == last), -1] += 1
+        cells = np.flatnonzero(total)
+        yield pd.DataFrame({"cell": cells, "n": total.ravel()[cells]})
+
+    total = np.zeros((2, 128 * 128 + 1), np.int64)
+    counts = hashed.where(F.col("h") <= last).mapInPandas(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    for r in counts.collect():
+        total.flat[r.cell] = r.n
+    # Of the last text's copies, only as many count as the sample has room for.
+    ordinary = total[0, :-1] + total[1, :-1] * first.count(last) // max(total[1, -1], 1)
     return likelihood_ratios(pair_counts(random_samples()), ordinary.reshape(128, 128))
 
 

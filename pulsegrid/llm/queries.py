@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.llm import jaccard, maxent, mixing, neighbours, quality, secret_scan, sentencepiece_scan, token_files, toxicity, warc
+from pulsegrid.llm import jaccard, maxent, mixing, neighbours, packing, quality, secret_scan, sentencepiece_scan, token_files, toxicity, vector_codes, warc
 from pulsegrid.session import run_dir
 from pulsegrid.sources.tables import read_table
 
@@ -88,3 +88,15 @@ def near_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest vectors found for every hundredth one."""
     vectors = read_table(spark, root, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def vector_codes_and_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Eight-byte codes of all vectors, with their errors and the codebooks' checksum."""
+    return vector_codes.encode_vectors(read_table(spark, root, "embeddings"))
+
+
+def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Where the tokens of every document lie in training sequences of 4096 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    packed = packing.pack_documents(read_table(spark, root, "documents"), tokenizer)
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

@@ -10,7 +10,9 @@ stream is a running sum over the small length column.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,70 +30,74 @@ WRITE_OPTIONS = {
     "parquet.page.size": str(256 << 10),
     "parquet.page.row.count.limit": "2000",
 }
-CACHED_WORDS = 400_000
+CACHED_PIECES = 1_000_000
+_LETTERS = "a-z\xdf-\xf6\xf8-\xff"
+#: What the tokenizer's own pattern finds in lower-case text of ASCII and Western letters.
+PIECE = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[0-9]|[^\s{_LETTERS}0-9]+")
+#: Anything else, and the start of a special token, is left to the tokenizer.
+OTHER = re.compile(r"[^\x20-\x7e\t-\r\xc0-\xd6\xd8-\xf6\xf8-\xff]|<\|")
+WORD_AS_IS = re.compile(r"[^ \t-\r]+")
 
 
-class WordEncoder:
-    """Encodes texts whose tokenizer lower-cases and drops white space, so that tokens never span words.
+#: The tokenizer's signs for the UTF-8 bytes that have no visible Latin-1 character.
+BYTE_SIGNS = {128 + i: 290 + i for i in range(33)} | {173: 323}
 
-    Each distinct word goes through the tokenizer once while it stays cached;
-    words of the older half of the cache that are not met again are dropped.
+
+class WordEncoder(dict):
+    """Encodes texts whose tokenizer lower-cases, drops white space and never joins letters, digits and signs.
+
+    Texts fall into pieces that the tokenizer encodes apart from one another. The
+    ids of each distinct piece are looked up here, and made once while they stay cached.
     """
 
-    def __init__(self, path: str, mark: str = "\x00") -> None:
+    def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.mark = mark
-        (self.mark_id,) = self._ids(mark)
-        self.known: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
-
-    def _encode(self, words: list[bytes]) -> Iterator[bytes]:
-        """Ids of each word. They are encoded together, a word that none of them holds between them."""
-        for i in range(0, len(words), 2000):
-            ids = self._ids(f" {self.mark} ".join(w.decode("utf-8") for w in words[i : i + 2000]))
-            ends = np.flatnonzero(ids == self.mark_id)
-            data = ids.tobytes()
-            yield from (data[4 * a : 4 * b] for a, b in zip([0, *(ends + 1).tolist()], [*ends.tolist(), len(ids)]))
-
-    def encode_texts(self, texts: list[str | None]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text; none for a null text."""
-        # Special tokens in a text are matched before it is lower-cased.
-        split = [(x.encode("utf-8") if "<|" in x else x.encode("utf-8").lower()).split() if x else [] for x in texts]
-        new = {w for words in split for w in words}.difference(self.known)
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known, self.older = {}, self.known
-            new = {w for words in split for w in words}
-        self.known.update((w, self.older[w]) for w in new if w in self.older)
-        new = list(new.difference(self.known))
-        mark = self.mark.encode("utf-8")
-        odd = [w for w in new if b"<|" in w or mark in w]
-        self.known.update((w, self._ids(w.decode("utf-8")).tobytes()) for w in odd)
-        plain = [w for w in new if w not in self.known]
-        self.known.update(zip(plain, self._encode(plain)))
-        of = self.known.__getitem__
-        return [b"".join(map(of, words)) for words in split]
+        self.merge = self.tokenizer.model.tokenize
+
+    def __missing__(self, piece: str) -> bytes:
+        if OTHER.search(piece):
+            found = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        else:
+            found = [x.id for x in self.merge(piece if piece.isascii() else piece.encode().decode("latin-1").translate(BYTE_SIGNS))]
+        self[piece] = ids = array("i", found).tobytes()
+        return ids
+
+    def encode(self, text: str | None) -> bytes:
+        """Little-endian 32-bit ids of a text; none for a null text."""
+        if len(self) > CACHED_PIECES:
+            self.clear()
+        if not text:
+            return b""
+        if OTHER.search(text):
+            words = WORD_AS_IS.findall(text)
+            pieces = [x for w in words for x in ([w] if OTHER.search(w) else PIECE.findall(w.lower()))]
+        else:
+            pieces = PIECE.findall(text.lower())
+        return b"".join(map(self.__getitem__, pieces))
 
 
 _encoders: dict[str, WordEncoder] = {}
 
 
+def load_encoder(path: str) -> WordEncoder:
+    """The encoder of a tokenizer file, loaded once in each Python process."""
+    if path not in _encoders:
+        _encoders[path] = WordEncoder(path)
+    return _encoders[path]
+
+
 def encode_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """(doc_id, n_tokens, ids) of each row, in its order; ``end_id`` ends every document, also an empty one."""
     end = end_id.to_bytes(4, "little")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if tokenizer not in _encoders:
-            _encoders[tokenizer] = WordEncoder(tokenizer)
-        encoder = _encoders[tokenizer]
+        encoder = load_encoder(tokenizer)
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                ids = [x + end for x in encoder.encode_texts(part.column(1).to_pylist())]
+                ids = [encoder.encode(x) + end for x in part.column(1).to_pylist()]
                 n = pa.array([len(x) // 4 for x in ids], pa.int32())
                 ends = pa.array([0, *pa.compute.cumulative_sum(n).to_pylist()], pa.int32())
                 flat = pa.Array.from_buffers(pa.int32(), len(data := b"".join(ids)) // 4, [None, pa.py_buffer(data)])

@@ -13,12 +13,15 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Texts whose ids are Python numbers at the same time, which take nine times the memory of an array's.
 TEXTS_AT_ONCE = 64
+#: Rows that a task returns together.
+ROWS_AT_ONCE = 256
 
 
 class Pieces:
@@ -82,10 +85,12 @@ def encoded_and_checked(docs: DataFrame, model: str, chunk_chars: int = 50_000)
     def checksum(ids: np.ndarray) -> int:
         return crc32(load(model).decode(ids).encode("utf-8"))
 
-    def whole(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in texts:
-            ids = load(model).encode([x or "" for x in batch])
-            yield pd.DataFrame({"ids": ids, "text_crc32": [checksum(x) for x in ids]})
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(i, ROWS_AT_ONCE) for i in range(0, batch.num_rows, ROWS_AT_ONCE)):
+                ids = load(model).encode([x or "" for x in part.column(1).to_pylist()])
+                lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)], dtype=np.int32), np.concatenate(ids))
+                yield pa.RecordBatch.from_arrays([part.column(0), lists, pa.array(map(checksum, ids), pa.int64())], ["doc_id", "ids", "text_crc32"])
 
     def cut(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
@@ -102,8 +107,8 @@ def encoded_and_checked(docs: DataFrame, model: str, chunk_chars: int = 50_000)
     udf, each = F.pandas_udf, F.PandasUDFType.SCALAR_ITER
     docs = docs.select("doc_id", "text")
     giant = F.coalesce(F.length("text"), F.lit(0)) > chunk_chars
-    # Encoded and checked by one worker: a second one would hold the batch again.
-    short = docs.where(~giant).select("doc_id", udf(whole, "ids array<int>, text_crc32 long", each)("text").alias("e"))
+    # Encoded and checked by one worker, a few rows at a time: what a task holds does not grow with its batches.
+    short = docs.where(~giant).mapInArrow(whole, f"doc_id {dict(docs.dtypes)['doc_id']}, ids array<int>, text_crc32 long")
     chunks = (
         docs.where(giant)
         .select("doc_id", F.monotonically_increasing_id().alias("row_id"), udf(cut, "array<string>", each)("text").alias("chunks"))
@@ -114,7 +119,7 @@ def encoded_and_checked(docs: DataFrame, model: str, chunk_chars: int = 50_000)
     parts = F.array_sort(F.collect_list(F.struct("chunk", "ids")))
     joined = encoded.groupBy("row_id", "doc_id").agg(parts.alias("parts"))
     joined = joined.select("doc_id", F.flatten(F.transform("parts", lambda p: p.ids)).alias("ids"), F.size("parts").alias("n_chunks"))
-    every = short.select("doc_id", "e.ids", F.lit(1).alias("n_chunks"), "e.text_crc32").union(
+    every = short.select("doc_id", "ids", F.lit(1).alias("n_chunks"), "text_crc32").union(
         joined.select("doc_id", "ids", "n_chunks", udf(checksums, "long", each)("ids").alias("text_crc32"))
     )
     return every.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "n_chunks", "text_crc32")

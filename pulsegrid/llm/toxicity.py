@@ -217,32 +217,17 @@ def fit(texts: list[list[bytes]], y: np.ndarray, rounds: int = 10, warm_up: int
     return w
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int, windows: int) -> tuple[list[list[bytes]], np.ndarray]:
-    """Words and labels of up to ``per_class`` documents a class, those with the least hashed ids.
-
-    Of a very long text, ``windows`` evenly spaced windows go into the sample.
-    """
-
-    def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = []
-            for text in batch["text"]:
-                all_words = lower_words(text)
-                starts = window_starts(len(all_words))
-                if len(starts) > windows:
-                    all_words = [x for s in starts[:: -(-len(starts) // windows)] for x in all_words[s : s + WINDOW]]
-                texts.append(b" ".join(all_words))
-            yield pd.DataFrame({"words": texts, "toxic": batch["toxic"]})
-
+def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> tuple[list[list[bytes]], np.ndarray]:
+    """All words and the labels of up to ``per_class`` documents a class, those with the least hashed ids."""
     ids = [labels.where(F.col("toxic") == y).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for y in (0, 1)]
-    sample = docs.select("doc_id", "text").join(ids[0].union(ids[1]), "doc_id").select("text", "toxic")
-    rows = sorted((bytes(r.words), r.toxic) for r in sample.mapInPandas(words, "words binary, toxic int").collect())
-    return [x.split() for x, _ in rows], np.array([t for _, t in rows], np.float32)
+    rows = docs.select("doc_id", "text").join(ids[0].union(ids[1]), "doc_id").select("text", "toxic").collect()
+    rows.sort(key=lambda r: (r.text or "", r.toxic))
+    return [lower_words(r.text) for r in rows], np.array([r.toxic for r in rows], np.float32)
 
 
-def fit_documents(docs: DataFrame, labels: DataFrame, per_class: int = 1500, windows: int = 64) -> Weights:
-    """Fit on at most ``2 * per_class`` labelled documents (``labels``: doc_id, toxic)."""
-    return fit(*labelled_sample(docs, labels, per_class, windows))
+def fit_documents(docs: DataFrame, labels: DataFrame, per_class: int = 1500) -> Weights:
+    """Fit on the whole texts of at most ``2 * per_class`` labelled documents (``labels``: doc_id, toxic)."""
+    return fit(*labelled_sample(docs, labels, per_class))
 
 
 def score_documents(docs: DataFrame, w: Weights) -> DataFrame:

@@ -33,6 +33,11 @@ def calendar_columns(ts: Column) -> dict[str, Column]:
     }
 
 
+def hour_start(ts: Column) -> Column:
+    """Start of the clock hour of a wall-clock timestamp."""
+    return ts - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(ts), F.extract(F.lit("SECOND"), ts))
+
+
 def day_name(day_num: Column) -> Column:
     """English weekday name of a Monday-0 day number."""
     names = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]

@@ -10,11 +10,14 @@ from pulsegrid.functions.calendar import on_utc_date, utc_date, wall_seconds
 from pulsegrid.operators import series_reports as rep
 from pulsegrid.operators.dedupe import dedupe_readings
 from pulsegrid.operators.enrich import enrich
-from pulsegrid.plans.common import deduped, enriched
+from pulsegrid.operators.hourly_history import archived_hours, extend_history, observed_hours
+from pulsegrid.operators.upsert import merge_min_by_key
+from pulsegrid.plans.common import deduped, enriched, observed
 from pulsegrid.session import materialize, run_dir, table_dir, work_dir
 from pulsegrid.sources import availability_table as store
 from pulsegrid.sources import exports as ex
 from pulsegrid.sources.tables import read_table
+from pulsegrid.streaming import keyed_table as kt
 
 EVENT_OFFSET_S = 5 * 3600
 
@@ -119,8 +122,6 @@ def merge_readings_into_observations(spark: SparkSession, root: str, out: str |
     Pass the same ``out`` again to re-run or resume: merging a day twice
     changes nothing.  Without ``out`` a fresh folder is used.
     """
-    from pulsegrid.operators.upsert import merge_min_by_key
-
     out = out or run_dir(spark, "observations")
     readings = read_table(spark, root, "readings").where(F.col("store_count").isNotNull())
     days = [
@@ -130,8 +131,7 @@ def merge_readings_into_observations(spark: SparkSession, root: str, out: str |
     for day in days:
         batch = dedupe_readings(readings.where(on_utc_date(F.col("ingested_at"), day)))
         merge_min_by_key(spark, batch, out)
-    spark.catalog.refreshByPath(out)
-    return spark.read.parquet(out).select(
+    return kt.read_table(spark, out).select(
         "metric", "timestamp", "store_count", "source_file", "position", "reading_id"
     )
 
@@ -180,9 +180,6 @@ def refresh_availability_incremental(spark: SparkSession, root: str, state: str
     already worked on is folded in by the next run.  Pass the same ``state`` to
     resume; without it a fresh folder is used.
     """
-    from pulsegrid.operators.upsert import merge_min_by_key
-    from pulsegrid.streaming import keyed_table as kt
-
     state = state or run_dir(spark, "availability_incremental")
     obs_path, enr_path, log_path = f"{state}/observations", f"{state}/enriched", f"{state}/processed"
     files = read_table(spark, root, "metric_exports").withColumn(
@@ -207,8 +204,7 @@ def refresh_availability_incremental(spark: SparkSession, root: str, state: str
             spark, cells, obs_path, key=("metric", "timestamp"), order=("file_path", "position", "store_count")
         )
         touched = cells.select("metric").distinct()
-        spark.catalog.refreshByPath(obs_path)
-        obs = spark.read.parquet(obs_path).join(touched, "metric", "left_semi").select(
+        obs = kt.read_table(spark, obs_path).join(touched, "metric", "left_semi").select(
             "metric", "timestamp", "store_count"
         )
         kt.upsert_replace(spark, enrich(materialize(obs)), enr_path, ("metric",), kt.by_bucket(("metric",)))
@@ -222,3 +218,22 @@ def refresh_availability_incremental(spark: SparkSession, root: str, state: str
         "metric", "timestamp", "store_count", "date", "hour", "minute", "day_of_week", "day_num",
         "pct_change", "rolling_avg_30m", "daily_pct", "z_score", "is_anomaly",
     )
+
+
+def extend_hourly_history(spark: SparkSession, root: str, archive: str | None = None) -> DataFrame:
+    """Carry the hourly archive forward with the hours that so far exist only as readings; returns the whole archive.
+
+    ``archive`` is the folder of the extended archive, which starts from the
+    table ``hourly_history`` and is fresh by default. Later runs with the same
+    folder keep every stored count, and rewrite only the months that the readings touch.
+    A run stopped at any point leaves the archive as it was before or after it.
+    """
+    archive = archive or run_dir(spark, "hourly_history")
+    hours = materialize(observed_hours(observed(spark, root)))
+    month = {kt.PART_PREFIX + "month": F.trunc("hour_start", "month")}
+    if kt.table_exists(spark, archive):
+        stored = kt.stored_near(spark, archive, hours.withColumns(month).select(*month)).drop(*month)
+    else:
+        stored = archived_hours(read_table(spark, root, "hourly_history"))
+    kt.replace_partitions(extend_history(stored, hours).withColumns(month), archive, list(month))
+    return kt.read_table(spark, archive)

@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulsegrid.functions.periods import Period
 from pulsegrid.operators import investigate as inv
+from pulsegrid.operators.tool_calls import replay_calls
+from pulsegrid.plans.availability import enrich_readings
 from pulsegrid.plans.common import enriched
+from pulsegrid.session import run_dir
+from pulsegrid.sources.availability_table import read_parquet
+from pulsegrid.sources.tables import read_table
 
 DEFAULT_ADHOC_SQL = (
     "SELECT metric, date, count(*) AS points, max(store_count) AS peak, "
@@ -49,3 +55,13 @@ def compare_periods(
 def adhoc_select(spark: SparkSession, root: str, sql: str = DEFAULT_ADHOC_SQL, args: dict | None = None) -> DataFrame:
     """A trusted caller's SELECT over ``availability``: full count, first 50 rows."""
     return inv.adhoc_select(spark, enriched(spark, root), sql, args)
+
+
+def replay_tool_calls(spark: SparkSession, root: str, table: str | None = None, metric: str = "stores.visible.all") -> DataFrame:
+    """The assistant's logged anomaly and comparison calls answered anew, to check the figures that users were given.
+
+    ``table`` is the folder of the stored availability table, of which only the
+    rows of ``metric`` are read; without it, the table is built first.
+    """
+    stored = read_parquet(spark, table) if table else enrich_readings(spark, root, run_dir(spark, "availability"))
+    return replay_calls(read_table(spark, root, "tool_spans"), stored.where(F.col("metric") == metric))

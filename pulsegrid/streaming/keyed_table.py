@@ -6,6 +6,11 @@ recent arrivals touches a few small partitions.  A batch rewrites only the
 partitions it touches, with dynamic partition overwrite: their current rows
 minus the groups the batch replaces, plus the batch rows.  Replaying a batch
 writes the same rows again, which makes ``foreachBatch`` sinks exactly-once.
+
+New partitions are first written as a whole to a folder beside the table and
+then put into it.  A job stopped between the two loses nothing: readers take
+these partitions from that folder, and the next writer puts them in place.  A
+table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -53,20 +58,64 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether the table has any partition folder (dynamic partition
-    overwrite writes no ``_SUCCESS`` marker at the table root)."""
+def _beside(path: str) -> str:
+    """Folder of the partitions last written to the table at ``path``."""
+    return path.rstrip("/") + ".next"
+
+
+def _waiting(spark: SparkSession, path: str) -> bool:
+    """Whether the partitions beside the table are complete and may not all be in it yet."""
+    folder, fs = _fs(spark, _beside(path))
+    marks = {st.getPath().getName() for st in fs.listStatus(folder)} if fs.exists(folder) else set()
+    return "_READY" in marks and "_IN_PLACE" not in marks
+
+
+def _mark(spark: SparkSession, path: str, name: str) -> None:
+    folder, fs = _fs(spark, f"{_beside(path)}/{name}")
+    fs.create(folder, True).close()
+
+
+def _put_in_place(rows: DataFrame, path: str) -> None:
+    names = [c for c in rows.columns if c.startswith(PART_PREFIX)]
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*names).parquet(path)
+
+
+def finish_write(spark: SparkSession, path: str) -> None:
+    """Put partitions in place that a stopped job left beside the table. A job that writes
+    what it derives from the table's own rows calls this before it reads them."""
+    if _waiting(spark, path):
+        _put_in_place(spark.read.parquet(_beside(path)), path)
+        _mark(spark, path, "_IN_PLACE")
+
+
+def _has_partitions(spark: SparkSession, path: str) -> bool:
+    """Dynamic partition overwrite writes no ``_SUCCESS`` marker at the table root."""
     hpath, fs = _fs(spark, path)
-    if not fs.exists(hpath):
-        return False
-    return any("=" in st.getPath().getName() for st in fs.listStatus(hpath))
+    return fs.exists(hpath) and any("=" in st.getPath().getName() for st in fs.listStatus(hpath))
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything was written to the table at ``path``."""
+    return _has_partitions(spark, path) or _waiting(spark, path)
+
+
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of the table with its partitioning columns."""
+    # The table was rewritten by an earlier batch: drop any cached listing.
+    spark.catalog.refreshByPath(path)
+    if not _waiting(spark, path):
+        return spark.read.parquet(path)
+    new = spark.read.parquet(_beside(path))
+    if not _has_partitions(spark, path):
+        return new
+    names = [c for c in new.columns if c.startswith(PART_PREFIX)]
+    return spark.read.parquet(path).join(new.select(*names).distinct(), names, "left_anti").select(*new.columns).union(new)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The table's rows without its partitioning columns."""
-    spark.catalog.refreshByPath(path)
-    df = spark.read.parquet(path)
-    return df.drop(*[c for c in df.columns if c.startswith(PART_PREFIX) or c == "_bucket"])
+    df = _stored(spark, path)
+    return df.drop(*[c for c in df.columns if c.startswith(PART_PREFIX)])
 
 
 def stored_near(spark: SparkSession, path: str, touched: DataFrame) -> DataFrame:
@@ -74,24 +123,32 @@ def stored_near(spark: SparkSession, path: str, touched: DataFrame) -> DataFrame
     one column for each partitioning column.
 
     The first and last value of each column reach the scan as literals, so
-    that it skips the folders of all other days.
+    that it skips the folders of all other days.  For writers only.
     """
+    finish_write(spark, path)
     touched = touched.distinct()
     names = touched.columns
     ends = touched.agg(*[f(c) for c in names for f in (F.min, F.max)]).first()
-    # The table was rewritten by an earlier batch: drop any cached listing.
-    spark.catalog.refreshByPath(path)
-    stored = spark.read.parquet(path)
+    stored = _stored(spark, path)
     for i, c in enumerate(names):
         stored = stored.where(F.col(c).between(F.lit(ends[2 * i]), F.lit(ends[2 * i + 1])))
     return stored.join(touched, names, "left_semi")
 
 
 def replace_partitions(rows: DataFrame, path: str, names: list[str]) -> DataFrame:
-    """Overwrite the partitions that ``rows`` fall into; returns the rows, cut off from the files they came from."""
-    rows = rows.checkpoint(eager=True)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*names).parquet(path)
-    return rows
+    """Overwrite the partitions that ``rows`` fall into; returns the rows as they were written, until the next call.
+
+    ``names`` are the table's partitioning columns, which begin with ``PART_PREFIX``.
+    """
+    spark = rows.sparkSession
+    finish_write(spark, path)
+    # Few files for each partition, and several tasks for a large one.
+    rows.hint("rebalance", *names).write.mode("overwrite").parquet(_beside(path))
+    _mark(spark, path, "_READY")
+    written = spark.read.schema(rows.schema).parquet(_beside(path))
+    _put_in_place(written, path)
+    _mark(spark, path, "_IN_PLACE")
+    return written
 
 
 def add_new_rows(spark: SparkSession, batch: DataFrame, path: str, parts: dict[str, Column]) -> DataFrame:

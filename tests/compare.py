@@ -7,7 +7,7 @@ import math
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("readings", "metric_exports", "chat_turns", "traces", "generations", "tool_spans", "model_prices")
+TABLES = ("readings", "metric_exports", "hourly_history", "chat_turns", "traces", "generations", "tool_spans", "model_prices")
 
 DUCK_TO_SPARK = {
     "BIGINT": "bigint",

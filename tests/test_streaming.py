@@ -6,6 +6,10 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
+
+from pulsegrid.streaming import exports as sx
+from pulsegrid.streaming import keyed_table as kt
 from pulsegrid.streaming import logs as sl
 from pulsegrid.streaming import readings as sr
 
@@ -69,3 +73,75 @@ def test_chat_screening_late_turn_becomes_last(spark):
     sl.start_chat_screening(spark, landing, out, ckpt).awaitTermination()
     r = sl.table(spark, out).collect()
     assert [(x.messages, x.last_turn, x.verdict) for x in r] == [(3, 2, "injection")]
+
+
+@pytest.fixture
+def folders(tmp_path):
+    return [str(tmp_path / x) for x in ("landing", "out", "checkpoint")]
+
+
+def _baseline(spark, *metrics):
+    return spark.createDataFrame([(m, h, 100.0, 10.0) for m in metrics for h in range(24)], "metric STRING, hour INT, mean_count DOUBLE, std_count DOUBLE")
+
+
+def _on_time(rid, metric, ts, v, f="f/b.csv"):
+    return (rid, metric, ts, v, f, 0, ts.replace(tzinfo=UTC) + dt.timedelta(hours=5, minutes=1))
+
+
+def test_card_turns_over_at_midnight_for_all_metrics(spark, folders):
+    landing, out, ckpt = folders
+    baseline = _baseline(spark, "a", "b")
+
+    def run(rows):
+        _land(spark, rows, landing, sr.READINGS_DDL)
+        sr.start_kpi_card(spark, landing, baseline, out, ckpt).awaitTermination()
+        return {r.metric: (r.date.day, r.points, r.last_count, r.peak, r.uptime_pct, r.anomaly_count) for r in sr.kpi_card(spark, out).collect()}
+
+    day, late = dt.datetime(2026, 2, 2, 22, 59, 50), dt.datetime(2026, 2, 2, 23, 59, 50)
+    assert run([_on_time(1, "a", day, 120), _on_time(2, "a", late, 40), _on_time(3, "b", day, 10)]) == {
+        "a": (2, 2, 40, 120, 100.0, 1), "b": (2, 1, 10, 10, 100.0, 1),
+    }
+    # A file that sorts first replaces a count, and withdraws the alert that came with it.
+    assert run([_on_time(4, "a", late, 100, "f/a.csv")])["a"] == (2, 2, 100, 120, 100.0, 0)
+    # The new day of one metric ends the old day of both; what still arrives for the old day no longer counts.
+    midnight = dt.datetime(2026, 2, 3)
+    new_day = {"b": (3, 1, 90, 90, None, 0)}
+    assert run([_on_time(5, "b", midnight, 90), _on_time(6, "a", late - dt.timedelta(seconds=10), 1)]) == new_day
+    assert run([_on_time(7, "a", late - dt.timedelta(seconds=20), 1)]) == new_day
+    assert run([_on_time(8, "a", midnight, 5)]) == new_day | {"a": (3, 1, 5, 5, None, 1)}
+
+
+def test_only_alerts_are_stored_and_withdrawn_ones_go(spark, folders):
+    landing, out, ckpt = folders
+    t = dt.datetime(2026, 2, 2, 8)
+
+    def run(rows):
+        _land(spark, rows, landing, sr.READINGS_DDL)
+        sr.start_anomaly_alerts(spark, landing, _baseline(spark, "a"), out, ckpt).awaitTermination()
+        return {r.timestamp.second: r.z_score for r in sr.alerts_table(spark, out).collect()}
+
+    seconds = lambda n: t + dt.timedelta(seconds=n)
+    assert run([_on_time(1, "a", t, 150), _on_time(2, "a", seconds(10), 100), _on_time(3, "a", seconds(20), 70)]) == {0: 5.0, 20: -3.0}
+    assert kt.read_table(spark, f"{out}/alerts").count() == 2
+    assert run([_on_time(4, "a", t, 101, "f/a.csv"), _on_time(5, "a", seconds(10), 130, "f/a.csv")]) == {10: 3.0, 20: -3.0}
+    assert run([_on_time(6, "a", t, 60, "e.csv")]) == {0: -4.0, 10: 3.0, 20: -3.0}
+
+
+def test_a_file_counts_once_from_its_earliest_delivery(spark, folders):
+    landing, out, ckpt = folders
+    text = lambda *values: "Plot name,metric (sf_metric),Value Prefix,Value Suffix," + ",".join(
+        f"Mon Feb 02 2026 08:00:{10 * i:02} GMT-0500 (x)" for i in range(len(values))
+    ) + "\nNOW,m,,," + ",".join(values)
+    event = dt.datetime(2026, 2, 2, 13, 0, 10, tzinfo=UTC)
+    after = lambda s: event + dt.timedelta(seconds=s)
+
+    def run(rows):
+        _land(spark, rows, landing, sx.EXPORTS_DDL)
+        sx.start_late_exports(spark, landing, out, ckpt).awaitTermination()
+        return [tuple(r) for r in sx.late_exports(spark, out).collect()]
+
+    two = text("1", "2", "n/a")
+    assert run([("a.csv", two, after(86_401)), ("b.csv", two, after(-5)), ("c.csv", text("x"), after(0)), ("d.csv", "", after(0))]) == [("m", 2, 1, 2, 86_401)]
+    # Another path is another file; a repeat changes nothing unless it is the earlier delivery.
+    assert run([("a.csv", two, after(10**6)), ("e.csv", two, after(86_400))]) == [("m", 3, 1, 2, 86_401)]
+    assert run([("a.csv", two, after(60))]) == [("m", 3, 0, 0, 86_400)]

@@ -78,3 +78,8 @@ def pct(part: Column, whole: Column) -> Column:
     return F.when(w.isNull() | (w == 0), F.lit(None).cast("double")).otherwise(
         F.lit(100.0) * part.cast("double") / w
     )
+
+
+def pct_of_positive(part: Column, whole: Column) -> Column:
+    """``100 * part / whole``, null unless ``whole`` is above 0."""
+    return F.when(whole > 0, F.lit(100.0) * part / whole)

@@ -1,5 +1,5 @@
 """Fitted per-metric models built from aggregates: a weekly-profile
-forecast, level-shift segmentation and an autoregressive anomaly score.
+forecast, its backtest and an autoregressive anomaly score.
 
 Every fit is a grouped aggregate (``regr_slope``, means, deviations) over
 the metric's rows, and applying a model is a join of its small parameter
@@ -9,9 +9,10 @@ history passes through one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsegrid.functions.numeric import pct_of_positive
 from pulsegrid.operators.sequence import blocked_row_window, number_series
 
 K = "metric"
@@ -28,21 +29,18 @@ def _week_slot(ts) -> F.Column:
     ).cast("int")
 
 
-def forecast_hour_of_week(obs: DataFrame, horizon_days: int = 7) -> DataFrame:
-    """Forecast each metric for ``horizon_days`` after its last reading at
-    ten-minute steps.
+def fit_weekly_pattern(obs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Least squares with one level per ten-minute slot of the week and a common linear trend in days.
 
-    The model is least squares with one level per ten-minute slot of the
-    week plus a common linear trend in days (the within-slot estimator):
-    per (metric, slot) sums give the slot means and the trend's slope, so the
-    fit is two grouped aggregates.  Slots never observed use the metric's
-    overall level.
+    Returns (metric, slot, slot_level) and (metric, first_day, slope, level). Sums
+    per (metric, slot) give the slot means and the trend's slope (the within-slot
+    estimator), so the fit is two grouped aggregates. ``level`` is for slots never observed.
     """
-    first = obs.groupBy(K).agg(F.min(F.to_date("timestamp")).alias("_d0"))
+    first = obs.groupBy(K).agg(F.min(F.to_date("timestamp")).alias("first_day"))
     x = obs.join(first, K).select(
         K,
         _week_slot(F.col("timestamp")).alias("slot"),
-        F.datediff(F.to_date("timestamp"), F.col("_d0")).cast("double").alias("d"),
+        F.datediff(F.to_date("timestamp"), F.col("first_day")).cast("double").alias("d"),
         F.col("store_count").cast("double").alias("v"),
     )
     per_slot = x.groupBy(K, "slot").agg(
@@ -60,58 +58,53 @@ def forecast_hour_of_week(obs: DataFrame, horizon_days: int = 7) -> DataFrame:
     slots = per_slot.join(fit, K).select(
         K, "slot", (F.col("mean_v") - F.col("slope") * F.col("mean_d")).alias("slot_level")
     )
+    trends = fit.join(first, K).select(K, "first_day", "slope", (F.col("_mv") - F.col("slope") * F.col("_md")).alias("level"))
+    return slots, trends
+
+
+def forecast_at(marks: DataFrame, slots: DataFrame, trends: DataFrame) -> DataFrame:
+    """``marks`` (metric, ts, ...) with ``slot, trend, seasonal, forecast``, null for metrics that were not fitted."""
+    d = F.datediff(F.to_date("ts"), F.col("first_day")).cast("double")
+    seasonal = F.coalesce(F.col("slot_level"), F.col("level"))
+    fitted = marks.withColumn("slot", _week_slot(F.col("ts"))).join(trends, K, "left").join(slots, [K, "slot"], "left")
+    trend = F.col("slope") * d
+    return fitted.select(*marks.columns, "slot", trend.alias("trend"), seasonal.alias("seasonal"), (seasonal + trend).alias("forecast"))
+
+
+def ten_minute_mark(ts: Column) -> Column:
+    """The last clock mark of ten minutes at or before a wall-clock timestamp."""
+    return ts - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(ts) % 10, F.extract(F.lit("SECOND"), ts))
+
+
+def forecast_hour_of_week(obs: DataFrame, horizon_days: int = 7) -> DataFrame:
+    """Forecast each metric for ``horizon_days`` after its last reading at
+    ten-minute steps, from its weekly pattern and trend."""
     steps = horizon_days * 24 * 3600 // SLOT_S
     last = obs.groupBy(K).agg(F.max("timestamp").alias("_last"))
-    floor10 = F.col("_last") - F.make_dt_interval(
-        F.lit(0), F.lit(0), F.minute("_last") % 10, F.second("_last").cast("decimal(8,6)")
-    )
-    start = floor10 + F.expr(f"INTERVAL {SLOT_S // 60} MINUTES")
+    start = ten_minute_mark(F.col("_last")) + F.expr(f"INTERVAL {SLOT_S // 60} MINUTES")
     end = start + F.make_dt_interval(F.lit(0), F.lit(0), F.lit((steps - 1) * SLOT_S // 60))
-    future = last.join(fit, K).join(first, K).select(
-        K, "slope", "_mv", "_md", "_d0",
-        F.explode(F.sequence(start, end, F.expr(f"INTERVAL {SLOT_S // 60} MINUTES"))).alias("ts"),
-    )
-    d = F.datediff(F.to_date("ts"), F.col("_d0")).cast("double")
-    base = F.coalesce(F.col("slot_level"), F.col("_mv") - F.col("slope") * F.col("_md"))
-    return (
-        future.withColumn("slot", _week_slot(F.col("ts")))
-        .join(slots, [K, "slot"], "left")
-        .select(
-            K,
-            "ts",
-            "slot",
-            (F.col("slope") * d).alias("trend"),
-            base.alias("seasonal"),
-            (base + F.col("slope") * d).alias("forecast"),
-        )
-    )
+    future = last.select(K, F.explode(F.sequence(start, end, F.expr(f"INTERVAL {SLOT_S // 60} MINUTES"))).alias("ts"))
+    return forecast_at(future, *fit_weekly_pattern(obs))
 
 
-def level_shift_segments(obs: DataFrame, min_shift: float = 0.25) -> DataFrame:
-    """Segments of stable level: consecutive observed hours whose median
-    store count stays within ``min_shift`` (a fraction of the metric's
-    typical hourly median) of the previous hour's median."""
-    ts = F.col("timestamp")
-    hour_start = ts - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(ts), F.second(ts).cast("decimal(8,6)"))
-    hours = obs.groupBy(K, hour_start.alias("hour_start")).agg(
-        F.percentile("store_count", F.lit(0.5)).alias("median"),
-        F.count(F.lit(1)).alias("points"),
-        F.sum("store_count").alias("total"),
-    )
-    scale = hours.groupBy(K).agg(F.percentile(F.abs("median"), F.lit(0.5)).alias("scale"))
-    w = Window.partitionBy(K).orderBy("hour_start")
-    x = hours.join(scale, K).withColumn("_prev", F.lag("median").over(w))
-    shift = F.col("_prev").isNull() | (
-        F.abs(F.col("median") - F.col("_prev")) > F.greatest(F.col("scale") * F.lit(min_shift), F.lit(1.0))
-    )
-    x = x.withColumn("segment", F.sum(shift.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return x.groupBy(K, "segment").agg(
-        F.min("hour_start").alias("start_ts"),
-        (F.max("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("end_ts"),
-        F.count(F.lit(1)).alias("hours"),
-        F.sum("points").alias("points"),
-        F.percentile("median", F.lit(0.5)).alias("level"),
-        (F.sum("total") / F.sum("points")).alias("mean_count"),
+def forecast_backtest(obs: DataFrame, held_out_days: int = 7) -> DataFrame:
+    """Error of the weekly forecast per metric over the last ``held_out_days`` dates, learned from the dates before.
+
+    The dates end with that of the newest reading of any metric. ``marks`` counts
+    ten-minute marks with readings and a forecast, ``no_forecast`` those of metrics
+    without earlier readings. Errors are null when ``marks`` is 0.
+    """
+    date = F.to_date("timestamp")
+    newest = obs.agg(F.max(date)).first()[0]
+    cut = F.date_sub(F.lit(newest), held_out_days - 1)
+    actual = obs.where(date >= cut).groupBy(K, ten_minute_mark(F.col("timestamp")).alias("ts")).agg(F.avg("store_count").alias("actual"))
+    off = F.col("forecast") - F.col("actual")
+    return forecast_at(actual, *fit_weekly_pattern(obs.where(date < cut))).groupBy(K).agg(
+        F.count("forecast").alias("marks"),
+        F.count_if(F.col("forecast").isNull()).alias("no_forecast"),
+        F.avg(F.abs(off)).alias("mae"),
+        F.avg(off).alias("bias"),
+        pct_of_positive(F.sum(F.abs(off)), F.sum(F.when(off.isNotNull(), F.col("actual")))).alias("wape_pct"),
     )
 
 

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.operators import enrich as en
+from pulsegrid.operators import level_shifts
 from pulsegrid.operators import models
 from pulsegrid.operators import runs
 from pulsegrid.operators import series_reports as rep
 from pulsegrid.operators import series_stats as st
 from pulsegrid.operators.dedupe import duplicate_conflicts as _conflicts
+from pulsegrid.operators.hourly_history import archived_hours
 from pulsegrid.operators.sequence import number_series
 from pulsegrid.plans.common import deduped, enriched, observed
 from pulsegrid.sources.tables import read_table
@@ -285,9 +287,14 @@ def forecast_hour_of_week(spark: SparkSession, root: str, horizon_days: int = 7)
     return models.forecast_hour_of_week(observed(spark, root, shared=True), horizon_days)
 
 
+def forecast_backtest(spark: SparkSession, root: str, held_out_days: int = 7) -> DataFrame:
+    """How far the weekly forecast would have been off on the last days."""
+    return models.forecast_backtest(observed(spark, root, shared=True), held_out_days)
+
+
 def level_shift_segments(spark: SparkSession, root: str) -> DataFrame:
-    """Segments of stable hourly level per metric."""
-    return models.level_shift_segments(observed(spark, root))
+    """Segments of stable level in the archived hours of each metric."""
+    return level_shifts.level_shift_segments(archived_hours(read_table(spark, root, "hourly_history")))
 
 
 def anomaly_model_scoring(spark: SparkSession, root: str) -> DataFrame:

@@ -1,13 +1,16 @@
 """Fitted models: a noiseless weekly pattern with a trend is forecast
-exactly, segments cover every reading, and a planted spike scores highest."""
+exactly, lasting shifts alone split a series, and a planted spike scores highest."""
 
 from __future__ import annotations
 
 import datetime as dt
+import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from pulsegrid.operators import models
+from pulsegrid.operators.level_shifts import level_shift_segments
 from tests.fixtures import OBS_DDL
 
 
@@ -35,10 +38,44 @@ def test_forecast_reproduces_pattern_and_trend(spark):
         assert abs(r.forecast - want) < 1e-6
 
 
-def test_segments_cover_all_points(spark):
-    obs = _weekly(spark, days=3)
-    seg = models.level_shift_segments(obs)
-    assert seg.agg(F.sum("points")).collect()[0][0] == obs.count()
+def _hours(spark, level, days=84, skip=()):
+    """Hourly counts with a strong daily and weekly rhythm around ``level(day)``, outages and spikes on top."""
+    rows = []
+    for day in range(days):
+        for hour in range(24):
+            t = dt.datetime(2025, 9, 1) + dt.timedelta(days=day, hours=hour)
+            rhythm = (0.05 if hour < 6 else 1 + 0.5 * math.sin(hour / 4)) * (1.4 if t.weekday() > 4 else 1)
+            odd = 0 if (day * 24 + hour) % 97 == 0 else 8 if (day * 24 + hour) % 211 == 0 else 1
+            if day not in skip:
+                rows.append(("m", t, round(level(day) * rhythm * odd * (1 + 0.01 * ((day * 7919) % 5 - 2)))))
+    return spark.createDataFrame([*rows, ("m", dt.datetime(2026, 9, 1), None)], "metric STRING, hour_start TIMESTAMP_NTZ, store_count BIGINT")
+
+
+@pytest.mark.parametrize(("level", "starts"), [
+    (lambda day: 1000, [0]),
+    (lambda day: 1000 if day < 40 else 1300, [0, 40]),
+    (lambda day: 1000 if day < 20 else 400 if day < 60 else 700, [0, 20, 60]),
+    (lambda day: 0 if day in (30, 31) else 1000, [0]),
+    (lambda day: 0, [0]),
+])
+def test_lasting_shifts_split_a_series_and_rhythms_do_not(spark, level, starts):
+    hours = _hours(spark, level, skip=(7, 50))
+    found = level_shift_segments(hours).orderBy("segment").collect()
+    assert [(r.start_ts - dt.datetime(2025, 9, 1)).days for r in found] == starts
+    assert sum(r.hours for r in found) == hours.where("store_count is not null").count()
+    assert found[-1].end_ts == dt.datetime(2025, 9, 1) + dt.timedelta(days=84)
+
+
+def test_held_out_days_leave_the_forecast_unchanged(spark):
+    obs, last_week = _weekly(spark), F.col("timestamp") >= F.lit("2026-02-16").cast("timestamp_ntz")
+    r = models.forecast_backtest(obs).first()
+    assert r.marks == 7 * 144 and r.no_forecast == 0 and r.mae < 1e-6
+    higher = obs.withColumn("store_count", F.col("store_count") + F.when(last_week, 100).otherwise(0))
+    r = models.forecast_backtest(higher).first()
+    assert abs(r.mae - 100) < 1e-6 and abs(r.bias + 100) < 1e-6 and 5 < r.wape_pct < 10
+    new = obs.where(last_week).withColumn("metric", F.lit("new"))
+    r = {r.metric: r for r in models.forecast_backtest(obs.union(new)).collect()}["new"]
+    assert (r.marks, r.no_forecast, r.mae, r.bias, r.wape_pct) == (0, 7 * 144, None, None, None)
 
 
 def test_model_score_finds_spike(spark):

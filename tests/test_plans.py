@@ -19,7 +19,7 @@ from tests.fixtures import golden_series, long_series
 # Reports with a single-partition step over bounded input: a window over a
 # global top-k, and a global maximum over a per-metric table.
 BOUNDED_GLOBAL = {"expensive_traces_top", "metric_freshness"}
-PANDAS_GROUPS = {"robust_hourly_baseline"}
+PANDAS_GROUPS = {"robust_hourly_baseline", "level_shift_segments"}
 
 REPORTS = [
     (m, n)

@@ -509,3 +509,27 @@ def metric_freshness(obs: DataFrame) -> DataFrame:
             "last_hour_readings",
         )
     )
+
+
+def unusual_days(curves: DataFrame) -> DataFrame:
+    """How far each day of the daily curves strays from its metric's other days.
+
+    At every minute, a day is compared with the median of the other days' percent;
+    ``distance`` is the mean difference over its ``minutes``, those that another day has too.
+    """
+    shown = curves.where(F.col("avg_daily_pct").isNotNull())
+    minute = shown.groupBy(K, "hour", "minute").agg(F.sort_array(F.collect_list(F.struct("avg_daily_pct", "date", "day_of_week"))).alias("all"))
+    days = minute.select(K, F.posexplode("all").alias("i", "own"), F.transform("all", lambda x: x.avg_daily_pct).alias("all"))
+    others = F.size("all") - 1
+
+    def value(at: Column) -> Column:
+        """The value at a place among the others, from 0."""
+        return F.get("all", at + (at >= F.col("i")).cast("int"))
+
+    middle = F.when(others > 0, (value(F.expr("(size(all) - 2) div 2").cast("int")) + value(F.expr("(size(all) - 1) div 2").cast("int"))) / 2)
+    off = F.abs(F.col("own.avg_daily_pct") - middle)
+    # Equal infinities, from days whose peak is 0, don't differ.
+    off = F.when(F.col("own.avg_daily_pct") == middle, 0.0).otherwise(off)
+    return days.groupBy(K, F.col("own.date").alias("date"), F.col("own.day_of_week").alias("day_of_week")).agg(
+        F.count(off).alias("minutes"), F.avg(off).alias("distance")
+    )

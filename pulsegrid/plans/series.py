@@ -226,6 +226,11 @@ def anomaly_severity_bands(spark: SparkSession, root: str) -> DataFrame:
     return rep.anomaly_severity_bands(rep.anomaly_density_by_hour(enriched(spark, root, row_frames=False)))
 
 
+def unusual_days(spark: SparkSession, root: str) -> DataFrame:
+    """How far each day's curve strays from the metric's usual daily rhythm."""
+    return rep.unusual_days(rep.daily_curves(enriched(spark, root, row_frames=False)))
+
+
 def resample_by_interval(spark: SparkSession, root: str, interval: int = 60) -> DataFrame:
     """Fixed clock buckets per metric."""
     return st.resample_by_interval(observed(spark, root), interval)

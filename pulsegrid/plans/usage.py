@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulsegrid.operators import conversations as cv
 from pulsegrid.operators import usage as us
+from pulsegrid.operators.outage_requests import requests_during_outages as requests_in_outages
+from pulsegrid.operators.runs import outage_episodes
+from pulsegrid.plans.common import observed
+from pulsegrid.session import materialize
 from pulsegrid.sources.tables import read_table
 
 
@@ -111,3 +115,14 @@ def approx_active_conversations_by_day(spark: SparkSession, root: str) -> DataFr
 def usage_by_conversation(spark: SparkSession, root: str) -> DataFrame:
     """Cost and tokens per conversation with its guard verdict."""
     return cv.usage_by_conversation(_usage(spark, root), cv.screen_conversations(_t(spark, root, "chat_turns")))
+
+
+def answer_cache_savings(spark: SparkSession, root: str) -> DataFrame:
+    """What caching the answers to repeated opening questions would save a day."""
+    return us.answer_cache_savings(_t(spark, root, "traces"), _usage(spark, root))
+
+
+def requests_during_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Chat requests under way during each outage of any metric."""
+    outages = materialize(outage_episodes(observed(spark, root, shared=True)))
+    return requests_in_outages(outages, _t(spark, root, "traces"))

@@ -11,7 +11,7 @@ import tempfile
 import pytest
 
 from pulsegrid.operators.enrich import enrich
-from pulsegrid.plans import availability, investigate, series, usage
+from pulsegrid.plans import availability, investigate, series, summaries, usage
 from pulsegrid.sources import availability_table as store
 from tests.conftest import data_dir
 from tests.fixtures import golden_series, long_series
@@ -23,7 +23,7 @@ PANDAS_GROUPS = {"robust_hourly_baseline", "level_shift_segments"}
 
 REPORTS = [
     (m, n)
-    for m in (series, investigate, usage)
+    for m in (series, investigate, usage, summaries)
     for n in dir(m)
     if not n.startswith("_") and callable(getattr(m, n)) and getattr(getattr(m, n), "__module__", "") == m.__name__
 ]

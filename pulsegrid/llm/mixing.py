@@ -198,8 +198,10 @@ def mixed_documents(docs: DataFrame, **mix_options) -> DataFrame:
 
     One row for each document and pass over its source, holding the words that
     the mix takes in that pass, in order and with the white space after them.
+    Other columns stay as they are, whatever their names, but ``n_chars`` becomes the new length.
     """
-    rows = sized_rows(docs)
+    own = ("doc_id", "source", "text")
+    rows = sized_rows(docs.select(*own, F.struct(F.lit(0).alias(" "), *[c for c in docs.columns if c not in own]).alias("others")))
     pieces = mix(rows, **mix_options).where("n_words > 0")
     passes = pieces.groupBy("row_id", "pass_no").agg(
         F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("pieces"), F.sum("n_words").alias("n_taken")
@@ -213,5 +215,6 @@ def mixed_documents(docs: DataFrame, **mix_options) -> DataFrame:
         ),
     )[0]
     text = F.when(F.col("n_taken") == F.col("size"), F.col("text")).otherwise(cut)
-    out = rows.join(passes, "row_id").withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
-    return out.select(*docs.columns)
+    out = rows.join(passes, "row_id").withColumn("text", text)
+    kept = {c: F.col(c) if c in own else F.col("others")[c] for c in docs.columns} | {"n_chars": F.length("text").cast("long")}
+    return out.select(*[kept[c].alias(c) for c in docs.columns])

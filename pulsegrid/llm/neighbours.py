@@ -160,7 +160,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
 
     Queries are rows of the same form; a query's own row is no candidate. The
     score is the Euclidean distance in double precision, ties go to the
-    smaller vec_id. Null, zero and non-finite vectors take no part.
+    smaller vec_id. Null, zero and non-finite vectors take no part, and neither
+    do those of another length than most others have. Without any vector left, there are no rows.
     """
 
     def packed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -168,12 +169,16 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
             yield pd.Series([np.asarray(x, np.float32).tobytes() for x in v])
 
     pack = F.pandas_udf(packed, "binary", F.PandasUDFType.SCALAR_ITER)
-    rows = usable_vectors(vectors)
+    rows, asking = usable_vectors(vectors), usable_vectors(queries)
+    length = rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    if length is None:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    rows, asking = (x.where(F.size("v") == length.n) for x in (rows, asking))
     vertices = materialize(
         rows.groupBy("v").agg(F.min("vec_id").alias("id")).select("id", "v", pack("v").alias("x"))
     )
     points = vertices.select("id", "x")
-    placed = usable_vectors(queries).join(vertices.select("v", F.col("id").alias("own")), "v", "left")
+    placed = asking.join(vertices.select("v", F.col("id").alias("own")), "v", "left")
     asked = materialize(placed.select(F.col("vec_id").alias("query_id"), "v", pack("v").alias("q"), "own"))
     found = search(points, neighbour_graph(points), asked.select("query_id", "q", "own"))
     # Of equal vectors, only the k + 1 smallest ids can be among the k nearest.

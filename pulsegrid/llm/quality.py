@@ -159,7 +159,8 @@ def apply_rules(docs: DataFrame, labels: DataFrame, risk: float = 0.05, error: f
 
     Texts of under 20 words, or with over 30 % of their words in repeated
     8-word windows, fail outright; others fail by a certified cutoff of their
-    language (null is a language). ``labels`` has doc_id and quality, 1 for
+    language (null is a language). With probability ``1 - error``, all cutoffs
+    together reject at most ``risk`` of any language's good documents. ``labels`` has doc_id and quality, 1 for
     good; null or missing labels teach nothing. Repeated rows stay rows of
     their own; empty tables give an empty result.
     """
@@ -169,7 +170,7 @@ def apply_rules(docs: DataFrame, labels: DataFrame, risk: float = 0.05, error: f
     known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     labelled = rows.where("not base_failed").select("doc_id", "lang", *CUTOFFS).join(known, "doc_id")
     limits = (
-        certified_cutoffs(labelled, risk, error)
+        certified_cutoffs(labelled, risk / len(CUTOFFS), error)
         .groupBy(F.col("lang").alias("of_lang"))
         .agg(*(F.min(F.when(F.col("rule") == r, F.col("cutoff"))).alias(f"max_{r}") for r in CUTOFFS))
     )

@@ -2,15 +2,15 @@
 
 Format rules find assignments, access keys and long hex strings. Random
 strings without such a format are told from ordinary identifiers by two
-character Markov models: a run of 16 or more key characters is reported where
-the log-likelihood ratio of the models favours the random one.
+character Markov models: of each run of 16 or more key characters, the part is reported
+whose log-likelihood ratio favours the random one most.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,6 +22,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 #: Whole runs of key characters; starts inside a run are ruled out at once.
 RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+#: A part of a run, up to its next sign.
+PART = re.compile(r"[A-Za-z0-9]+[+/_=-]?|[+/_=-]")
 #: Every assignment holds one of these once it is lower-cased.
 KEYS = ("passw", "secret", "token", "apikey", "api_key")
 KINDS = ("assign", "access", "hex", "random")
@@ -100,17 +102,35 @@ def fit_ratios(docs: DataFrame, sample_docs: int = 5000) -> np.ndarray:
     return likelihood_ratios(pair_counts(random_samples()), ordinary.reshape(128, 128))
 
 
-def find_secrets(docs: DataFrame, ratios: np.ndarray, least: float = 10.0) -> DataFrame:
-    """``docs`` with ``secret_spans``: kind, start and end in code points, by start and then kind.
+def secret_finder(ratios: np.ndarray, least: float = 10.0) -> Callable[[str | None], list[tuple[str, int, int]]]:
+    """A function that returns the spans (kind, start, end) of a text's secrets, by start and then kind.
 
-    A run that no format rule touches is random if its log-likelihood ratio is
-    at least ``least``. Null and empty texts have no spans.
+    What format rules leave of a run of key characters is cut at its signs into
+    parts. Neighbouring parts of 16 or more characters in all are random if their log-likelihood
+    ratio is at least ``least``; those with the largest are taken. So a key is found
+    behind a path or beside a hex string, and the path stays. Null and empty texts have no spans.
     """
     table = {chr(a) + chr(b): float(ratios[a, b]) for a in range(128) for b in range(128)}
 
-    def random_run(s: str) -> bool:
-        s = f"\0{s}\0"
-        return sum(map(table.__getitem__, map(str.__add__, s, s[1:]))) >= least
+    def ratio(s: str) -> float:
+        return sum(map(table.__getitem__, map(str.__add__, s, s[1:])))
+
+    def random_part(text: str, start: int, end: int) -> tuple[int, int] | None:
+        """The part of a stretch with the largest ratio."""
+        whole, best, found = f"\0{text[start:end]}\0", 0.0, None
+        total, begin = 0.0, start
+        for part in PART.finditer(text, start, end):
+            a, b = part.span()
+            # A few characters say little for either model; they stay with the key that they touch.
+            here = ratio(whole[a - start : b - start + 1]) + min(2.0, 8.0 / (b - a))
+            if total <= 0:
+                total, begin = 0.0, a
+            total += here
+            if total > best:
+                best, found = total, (begin, b)
+        if found and found[1] - found[0] >= 16 and ratio(whole[found[0] - start : found[1] - start + 2]) >= least:
+            return found
+        return None
 
     def spans(text: str | None) -> list[tuple[str, int, int]]:
         if not text:
@@ -118,14 +138,22 @@ def find_secrets(docs: DataFrame, ratios: np.ndarray, least: float = 10.0) -> Da
         found = base_spans(text)
         for run in RUN.finditer(text):
             a, b = run.span()
-            inside = [("hex", *m.span()) for m in HEX.finditer(text, a, b)]
-            if inside:
-                found += inside
-            elif random_run(run[0]) and not any(x < b and a < y for _, x, y in found):
-                found.append(("random", a, b))
+            found += [("hex", *m.span()) for m in HEX.finditer(text, a, b)]
+            at = a
+            for _, x, y in [*sorted((f for f in found if f[1] < b and a < f[2]), key=lambda f: f[1]), ("", b, b)]:
+                if x - at >= 16 and (part := random_part(text, at, x)):
+                    found.append(("random", *part))
+                at = max(at, y)
         return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
+    return spans
+
+
+def find_secrets(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
+    """``docs`` with ``secret_spans``: kind, start and end in code points, by start and then kind."""
+
     def scan(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        spans = secret_finder(ratios)
         for batch in texts:
             yield pd.Series([[{"kind": k, "start": a, "end": b} for k, a, b in spans(x)] for x in batch])
 
@@ -138,14 +166,23 @@ def span_list(spans: str) -> F.Column:
 
 
 def redact_secrets(docs: DataFrame, ratios: np.ndarray, mark: str = "[secret]") -> DataFrame:
-    """``docs`` with ``mark`` in place of every secret; overlapping spans become one mark."""
-    found = find_secrets(docs, ratios)
-    pieces = F.expr(
-        """aggregate(secret_spans, named_struct('at', 0, 'out', ''), (a, s) -> if(s.start < a.at,
-            named_struct('at', greatest(a.at, s.end), 'out', a.out),
-            named_struct('at', s.end, 'out', concat(a.out, substring(text, a.at + 1, s.start - a.at), mark))),
-            a -> concat(a.out, substring(text, a.at + 1)))"""
-    )
-    text = F.when(F.size("secret_spans") > 0, pieces).otherwise(F.col("text"))
-    out = found.withColumn("mark", F.lit(mark)).withColumn("text", text)
-    return out.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """``docs`` with ``mark`` in place of every secret; overlapping spans become one mark.
+
+    Only ``text`` changes, and ``n_chars`` where there is one.
+    """
+
+    def redacted(text: str, spans: list[tuple[str, int, int]]) -> str:
+        out, at = [], 0
+        for _, start, end in spans:
+            if start >= at:
+                out += [text[at:start], mark]
+            at = max(at, end)
+        return "".join([*out, text[at:]])
+
+    def redact(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        spans = secret_finder(ratios)
+        for batch in texts:
+            yield pd.Series([redacted(x, found) if (found := spans(x)) else x for x in batch], dtype=object)
+
+    out = docs.withColumn("text", F.pandas_udf(redact, "string", F.PandasUDFType.SCALAR_ITER)("text"))
+    return out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else out

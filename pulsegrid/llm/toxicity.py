@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.llm.text import lower_words
@@ -230,9 +230,9 @@ def fit_documents(docs: DataFrame, labels: DataFrame, per_class: int = 1500) ->
     return fit(*labelled_sample(docs, labels, per_class))
 
 
-def score_documents(docs: DataFrame, w: Weights) -> DataFrame:
-    """``docs`` with ``toxicity`` between 0 and 1 for every row; a null or empty text scores as one without words."""
-    weights = docs.sparkSession.sparkContext.broadcast(w)
+def toxicity_of(text: str, w: Weights) -> Column:
+    """Toxicity between 0 and 1 of the texts in a column; a null or empty text scores as one without words."""
+    weights = SparkSession.active().sparkContext.broadcast(w)
 
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         scorer = Scorer(weights.value)
@@ -240,4 +240,9 @@ def score_documents(docs: DataFrame, w: Weights) -> DataFrame:
             some = [scorer.logits([lower_words(x) for x in batch.iloc[i : i + 200]]) for i in range(0, len(batch), 200)]
             yield pd.Series(_sigmoid(np.concatenate(some).astype(np.float64)) if some else [], dtype=float)
 
-    return docs.withColumn("toxicity", F.pandas_udf(score, "double", F.PandasUDFType.SCALAR_ITER)("text"))
+    return F.pandas_udf(score, "double", F.PandasUDFType.SCALAR_ITER)(text)
+
+
+def score_documents(docs: DataFrame, w: Weights) -> DataFrame:
+    """``docs`` with the column ``toxicity`` (see :func:`toxicity_of`), in place of one that they may have."""
+    return docs.withColumn("toxicity", toxicity_of("text", w))

@@ -22,7 +22,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that score under 0.7; the network learns from labelled ones outside the held-out third."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     weights = toxicity.fit_documents(docs, read_table(spark, root, "labels").where(~held_out))
-    return toxicity.score_documents(docs, weights).where("toxicity < 0.7").select(*docs.columns)
+    return docs.where(toxicity.toxicity_of("text", weights) < 0.7)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

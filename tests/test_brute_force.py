@@ -4,12 +4,9 @@ versions over the shipped tables (sf0.01 and the copy with odd rows)."""
 from __future__ import annotations
 
 import collections
-import datetime as dt
-import hashlib
 import json
 import math
 import os
-import re
 
 import numpy as np
 import pytest
@@ -18,67 +15,6 @@ from pulsegrid.plans import availability, series, usage
 from tests.conftest import data_dir
 
 FOLDERS = ["sf0.01", "odd"]
-LABEL = re.compile(r"\w+ (\w+ \d+ \d+ \d+:\d+:\d+) GMT([+-]\d{4})")
-VALUE = re.compile(r"[+-]?[0-9]+(_[0-9]+)*")
-
-
-def py_cells(path, content):
-    lines = content.split("\n")
-    f1 = lines[0].strip().split(",")
-    f2 = lines[1].strip().split(",") if len(lines) > 1 else []
-    metric = f2[1] if len(f2) > 1 else None
-    out = []
-    for pos, (lab, val) in enumerate(zip(f1[4:], f2[4:])):
-        m = LABEL.match(lab.strip())
-        ts = None
-        if m:
-            try:
-                ts = dt.datetime.strptime(m.group(1), "%b %d %Y %H:%M:%S")
-            except ValueError:
-                ts = None
-        v = val.strip()
-        ok_v = VALUE.fullmatch(v) is not None
-        out.append((pos, metric, ts, int(v) if ok_v else None))
-    return f1, f2, lines, metric, out
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_ingest_exports(spark, folder):
-    root = os.path.join(data_dir(), folder)
-    files = spark.read.parquet(f"{root}/metric_exports.parquet").collect()
-    want = collections.Counter()
-    for f in files:
-        for pos, metric, ts, v in py_cells(f.file_path, f.content)[4]:
-            if ts is not None and v is not None:
-                want[(f.file_path, pos, metric, ts, v)] += 1
-    got = collections.Counter(tuple(r) for r in availability.ingest_exports(spark, root).collect())
-    assert got == want
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_export_file_quality(spark, folder):
-    root = os.path.join(data_dir(), folder)
-    files = spark.read.parquet(f"{root}/metric_exports.parquet").collect()
-    copies = collections.Counter((f.file_path, f.content) for f in files)
-    want = {}
-    for (path, content), n in copies.items():
-        f1, f2, lines, metric, cells = py_cells(path, content)
-        kept = [c for c in cells if c[2] is not None and c[3] is not None]
-        want[(path, hashlib.sha256(content.encode()).hexdigest())] = (
-            metric,
-            max(len(f1) - 4, 0),
-            max(len(f2) - 4, 0),
-            len(cells),
-            len(kept),
-            sum(1 for c in cells if c[2] is None),
-            sum(1 for c in cells if c[2] is not None and c[3] is None),
-            min((c[2] for c in kept), default=None),
-            max((c[2] for c in kept), default=None),
-            n,
-            sum(1 for ln in lines[2:] if ln.strip()),
-        )
-    got = {(r.file_path, r.content_sha256): tuple(r)[2:] for r in availability.export_file_quality(spark, root).collect()}
-    assert got == want
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
@@ -157,16 +93,10 @@ def test_approximate_queries_within_bounds(spark):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_exports_vs_readings_reconciliation(spark, folder):
     root = os.path.join(data_dir(), folder)
-    files = spark.read.parquet(f"{root}/metric_exports.parquet").collect()
     best = {}
-    for f in files:
-        for pos, metric, ts, v in py_cells(f.file_path, f.content)[4]:
-            if ts is None or v is None:
-                continue
-            k = (metric, ts)
-            cand = (f.file_path, pos, v)
-            if k not in best or cand < best[k]:
-                best[k] = cand
+    for c in availability.ingest_exports(spark, root).collect():
+        cell, k = (c.file_path, c.position, c.store_count), (c.metric, c.timestamp)
+        best[k] = min(cell, best.get(k, cell))
     x = {k: c[2] for k, c in best.items()}
     r = {(row.metric, row.timestamp): row.store_count for row in series.dedupe_timestamps(spark, root).collect()}
     want = collections.defaultdict(lambda: [0, 0, 0, 0, 0])

@@ -112,26 +112,37 @@ def anomaly_model_scoring(obs: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Score every reading with a model fitted per metric: the weekday-hour
     mean plus an AR(1) term on the previous reading's deviation from its own
     weekday-hour mean.  ``score`` is the residual over the metric's residual
-    deviation; ``is_anomaly`` is ``abs(score) > threshold``."""
-    cal = obs.withColumns(
-        {"day_num": F.weekday(F.to_date("timestamp")).cast("int"), "hour": F.hour("timestamp").cast("int")}
-    )
-    base = cal.groupBy(K, "day_num", "hour").agg(F.avg("store_count").alias("expected_base"))
-    dev = cal.join(base, [K, "day_num", "hour"]).withColumn(
-        "dev", F.col("store_count") - F.col("expected_base")
-    )
-    numbered = number_series(dev)
-    lagged = blocked_row_window(numbered, (K,), lambda w: {"prev_dev": F.lag("dev").over(w)}, before=1, after=0)
+    deviation; ``is_anomaly`` is ``abs(score) > threshold``.
+
+    Rows get the means with their position in the series, and one aggregate
+    gives both the term and the residual deviation, so that the rows are
+    shuffled for the numbering and the previous reading only."""
+    day_num, hour = F.weekday(F.to_date("timestamp")), F.hour("timestamp")
+    means = obs.groupBy(K, day_num.alias("_weekday"), hour.alias("hour")).agg(F.avg("store_count").alias("mean"))
+    by_weekday = means.groupBy(K, "_weekday").agg(F.map_from_entries(F.collect_list(F.struct("hour", "mean"))).alias("_hours"))
+    numbered = number_series(
+        obs.select(K, "timestamp", "store_count"),
+        of_days=lambda days: days.withColumn("_weekday", F.weekday("_day")).join(by_weekday, [K, "_weekday"]),
+    ).select(K, "timestamp", "store_count", "rn", F.col("_hours")[hour].alias("expected_base"))
+    dev = F.col("store_count") - F.col("expected_base")
+    lagged = blocked_row_window(numbered, (K,), lambda w: {"prev_dev": F.lag(dev).over(w)}, before=1, after=0).withColumn("dev", dev)
+    before = F.coalesce("prev_dev", F.lit(0.0))
     fit = lagged.groupBy(K).agg(
         F.coalesce(F.regr_slope("dev", "prev_dev"), F.lit(0.0)).alias("phi"),
         F.coalesce(F.regr_intercept("dev", "prev_dev"), F.lit(0.0)).alias("c"),
+        F.var_samp("dev").alias("_own"),
+        F.var_samp(before).alias("_before"),
+        F.covar_samp("dev", before).alias("_both"),
+        # Reads the columns that the scores need as well, so that both share one shuffle.
+        F.count("timestamp").alias("_n"),
     )
-    pred = lagged.join(fit, K).withColumn(
-        "expected",
-        F.col("expected_base") + F.col("c") + F.col("phi") * F.coalesce(F.col("prev_dev"), F.lit(0.0)),
-    ).withColumn("residual", F.col("store_count") - F.col("expected"))
-    sigma = pred.groupBy(K).agg(F.stddev_samp("residual").alias("sigma"))
-    return pred.join(sigma, K).select(
+    phi = F.col("phi")
+    variance = F.col("_own") + phi * phi * F.col("_before") - F.lit(2.0) * phi * F.col("_both")
+    fit = fit.select(K, "phi", "c", F.when(F.col("_n") > 1, F.sqrt(F.greatest(variance, F.lit(0.0)))).alias("sigma"))
+    expected = F.col("expected_base") + F.col("c") + phi * before
+    # One row per metric.
+    scored = lagged.join(F.broadcast(fit), K).withColumn("expected", expected).withColumn("residual", F.col("store_count") - F.col("expected"))
+    return scored.select(
         K,
         "timestamp",
         "store_count",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.operators import models
 from pulsegrid.operators.level_shifts import level_shift_segments
-from tests.fixtures import OBS_DDL
+from tests.fixtures import OBS_DDL, long_series
 
 
 def _weekly(spark, days=21, spike_at=None):
@@ -84,3 +84,23 @@ def test_model_score_finds_spike(spark):
     assert scored.count() == obs.count()
     top = scored.orderBy(F.abs("score").desc()).first()
     assert top.store_count > 5000 and top.is_anomaly
+
+
+def test_anomaly_model_shares_the_shuffles_of_its_rows(spark):
+    obs = long_series(spark, n=400)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        scored = models.anomaly_model_scoring(obs)
+        rows = {r.timestamp: r for r in scored.where("metric = 'a'").collect()}
+        scored.collect()
+        plan = scored._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    final = plan[: plan.index("== Initial Plan ==")]
+    # The fit and the scores read the same rows, dealt out by block once.
+    assert sum("hashpartitioning(metric" in x and "_blk" in x and "Reused" not in x for x in final.splitlines()) == 1
+    residuals = [r.residual for r in rows.values()]
+    mean = sum(residuals) / len(residuals)
+    sigma = (sum((x - mean) ** 2 for x in residuals) / (len(residuals) - 1)) ** 0.5
+    assert all(abs(r.score - r.residual / sigma) < 1e-6 for r in rows.values())
